@@ -126,15 +126,17 @@ def null_token(value: Column, tokens=("NULL", "")) -> Column:
     return F.when(~value.isin(*tokens), value)
 
 
-def quote_field(value: Column, delimiter: Column) -> Column:
+def quote_field(value: Column, delimiter: str) -> Column:
     """A field as written: quoted with '"' only when it holds the delimiter, '"' or CR."""
-    needs = (F.instr(value, delimiter) > 0) | value.contains('"') | value.contains("\r")
+    needs = value.contains(delimiter) | value.contains('"') | value.contains("\r")
     return F.when(needs, F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
 
 
 def join_record(values: Column, delimiter: Column) -> Column:
-    """A record's values written as one line (no line end)."""
-    return F.array_join(F.transform(values, lambda v: quote_field(v, delimiter)), delimiter)
+    """A record's values written as one line (no line end), with the row's delimiter."""
+    return by_delimiter(
+        delimiter, lambda d: F.array_join(F.transform(values, lambda v: quote_field(v, d)), d)
+    )
 
 
 def strip_quoted_spans(text: Column) -> Column:

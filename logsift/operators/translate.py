@@ -14,7 +14,7 @@ translation, and the search keeps its own text. Two backends exist:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.search import TRANSLATABLE_LANGUAGES, language_ok, normalize_language, classify_query
 from logsift.operators.joins import join_lookup
-from logsift.session import run_folder
+from logsift.session import run_folder, ship_package
 
 TARGET_LANGUAGE = "es"
 
@@ -90,6 +90,7 @@ class BatchBackend:
                 out = fn(b["SOURCE_LANG"], b["TEXT"])
                 yield pd.DataFrame({"SOURCE_LANG": b["SOURCE_LANG"], "TEXT": b["TEXT"], "TRANSLATED": pd.Series(out, index=b.index)})
 
+        ship_package(pairs.sparkSession)
         src = pairs.select("SOURCE_LANG", "TEXT")
         if self.partitions:
             src = src.repartition(self.partitions, "SOURCE_LANG", "TEXT")
@@ -165,7 +166,3 @@ def translation_misses(pairs: DataFrame, backend: PhraseBookBackend) -> DataFram
     """Pairs the phrase book cannot translate, so they keep their own text."""
     known = backend.table().select("SOURCE_LANG", "TEXT")
     return join_lookup(pairs, known, ["SOURCE_LANG", "TEXT"], "left_anti")
-
-
-def columns_of(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)

@@ -38,6 +38,40 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Steps that run Python on executors (``mapInArrow``, ``mapInPandas``,
+    pandas UDFs) import this package there. When it is not installed on
+    the executors, a zip of it is written to the shared folder and added
+    with ``addPyFile``, as ``--py-files`` would.
+    """
+    if spark.conf.get(_SHIPPED_CONF, None) == "true":
+        return
+    import os
+    import zipfile
+
+    root = shared_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        # On a cluster file system the package is expected on the executors.
+        spark.conf.set(_SHIPPED_CONF, "true")
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    local = f"{root.removeprefix('file:')}/logsift/py/{uuid.uuid4().hex}/logsift.zip"
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in os.walk(pkg):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(folder, n)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(local)
+    spark.conf.set(_SHIPPED_CONF, "true")
+
+
+_SHIPPED_CONF = "spark.logsift.packageShipped"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder name for one run of ``job``."""
     return f"{shared_root(spark)}/logsift/{job}/{uuid.uuid4().hex}"
