@@ -24,7 +24,8 @@ from logsift.functions.search import (
 )
 from logsift.operators.countries import join_countries
 from logsift.operators.translate import PhraseBookBackend
-from logsift.session import DEFAULT_DATABASE, ensure_database, read_table
+from logsift.session import DEFAULT_DATABASE, read_table
+from logsift.sinks.tables import replace_table
 
 REPORT_TABLE = "final_table"
 
@@ -127,10 +128,7 @@ def first_joined_rows(joined: DataFrame, n: int) -> DataFrame:
 
 def store_report(report: DataFrame, database: str = DEFAULT_DATABASE, table: str = REPORT_TABLE) -> DataFrame:
     """Create or replace the stored report table, schema included; return it read back."""
-    spark = report.sparkSession
-    db = ensure_database(spark, database)
-    report.select(*REPORT_COLUMNS).write.mode("overwrite").format("parquet").saveAsTable(f"`{db}`.`{table}`")
-    return spark.table(f"`{db}`.`{table}`")
+    return replace_table(report.select(*REPORT_COLUMNS), table, database)
 
 
 # -- jobs over a folder of Parquet tables ------------------------------------

@@ -78,8 +78,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
-    """Create ``database`` under the shared folder if it does not exist yet."""
-    location = f"{shared_root(spark)}/logsift/warehouse/{database}.db"
+    """Create ``database`` under the shared folder if it does not exist yet.
+
+    A new database is placed in a folder of its own Spark application, so a
+    session whose catalog does not persist never meets table folders left
+    by an earlier one.
+    """
+    app = spark.sparkContext.applicationId
+    location = f"{shared_root(spark)}/logsift/warehouse/{app}/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     return database
 
