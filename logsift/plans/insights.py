@@ -9,7 +9,9 @@ from logsift.operators import audits, estimates
 from logsift.operators.collapse import collapse_conflicts, collapse_max
 from logsift.operators.countries import country_code_conflicts, join_countries, unmatched_countries
 from logsift.operators.translate import (
+    BatchBackend,
     PhraseBookBackend,
+    tagging_translator,
     eligibility,
     translate_column,
     translation_misses,
@@ -102,3 +104,9 @@ def run_approx_translation_pairs(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_heavy_hitter_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.heavy_hitter_queries(_base(spark, tables_dir))
+
+
+def run_translate_model_backend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible pairs translated through the batch backend (here the tagging stand-in)."""
+    pairs = translation_pairs(_base(spark, tables_dir)).select("SOURCE_LANG", "TEXT")
+    return BatchBackend(tagging_translator).translate_pairs(pairs)
