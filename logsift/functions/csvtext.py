@@ -68,26 +68,71 @@ def count_char_bytes(text: Column, char: str) -> Column:
     return ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(char), F.lit("")))) / width).cast("bigint")
 
 
-def by_delimiter(delimiter: Column, make) -> Column:
-    """Evaluate ``make(d)`` with the delimiter ``d`` of each row, as literal patterns."""
+def _pattern_for(delimiter: Column, which: int) -> Column:
+    """The record (0) or token (1) pattern for each row's delimiter, as a column.
+
+    The regular-expression functions compile a non-literal pattern once and
+    reuse it while it stays the same, and the rows of one file share their
+    delimiter, so this costs one compilation per file at most.
+    """
     expr = None
     for d in DELIMITERS:
-        branch = make(d)
-        expr = F.when(delimiter == F.lit(d), branch) if expr is None else expr.when(delimiter == F.lit(d), branch)
+        p = F.lit(_PATTERNS[d][which])
+        expr = F.when(delimiter == F.lit(d), p) if expr is None else expr.when(delimiter == F.lit(d), p)
     return expr
 
 
 def split_records(text: Column, delimiter: Column) -> Column:
     """The records of a text, as an array of record bodies without line ends."""
-    return by_delimiter(delimiter, lambda d: F.regexp_extract_all(text, F.lit(_PATTERNS[d][0]), 1))
+    return F.regexp_extract_all(text, _pattern_for(delimiter, 0), 1)
 
 
 def split_tokens(body: Column, delimiter: Column) -> Column:
     """The raw field tokens of one record body, quotes still in place."""
-    return by_delimiter(
-        delimiter,
-        lambda d: F.regexp_extract_all(F.concat(F.lit(d), body), F.lit(_PATTERNS[d][1]), 1),
+    return F.regexp_extract_all(F.concat(delimiter, body), _pattern_for(delimiter, 1), 1)
+
+
+def _line_count_mode(lines: Column, d: str) -> Column:
+    """(support, count): the most common non-zero count of ``d`` per line, ties to the larger."""
+    counts = F.array_sort(
+        F.filter(
+            F.transform(lines, lambda ln: F.length(ln) - F.length(F.replace(ln, F.lit(d), F.lit("")))),
+            lambda c: c > 0,
+        )
     )
+    start = F.struct(F.lit(-1).alias("prev"), F.lit(0).alias("run"), F.lit(0).alias("cnt"), F.lit(0).alias("support"))
+
+    def step(acc, x):
+        run = F.when(x == acc["prev"], acc["run"] + 1).otherwise(F.lit(1))
+        better = run >= acc["support"]
+        return F.struct(
+            x.alias("prev"),
+            run.alias("run"),
+            F.when(better, x).otherwise(acc["cnt"]).alias("cnt"),
+            F.when(better, run).otherwise(acc["support"]).alias("support"),
+        )
+
+    return F.aggregate(counts, start, step)
+
+
+def detect_delimiter(text: Column) -> Column:
+    """The field delimiter of a CSV text among comma, tab, semicolon, pipe and colon.
+
+    Quoted spans are removed and the text is cut into lines. For each
+    candidate the most common non-zero count per line wins, its support being
+    the number of lines with that count; the delimiter is the candidate with
+    the largest support, ties going to the larger count, then to the earlier
+    candidate. Without any candidate it is a comma. Computed within the
+    file's own row: a sort and one fold per candidate, no shuffle.
+    """
+    lines = F.split(strip_quoted_spans(text), "\n")
+    scored = []
+    for i, d in enumerate(DELIMITERS):
+        m = _line_count_mode(lines, d)
+        scored.append(F.struct(m["support"].alias("support"), m["cnt"].alias("cnt"), F.lit(-i).alias("neg")))
+    best = F.greatest(*scored)
+    names = F.array(*[F.lit(d) for d in DELIMITERS])
+    return F.when(best["support"] > 0, F.element_at(names, F.lit(1) - best["neg"])).otherwise(F.lit(","))
 
 
 def _quoted_parts(token: Column):
@@ -126,7 +171,7 @@ def null_token(value: Column, tokens=("NULL", "")) -> Column:
     return F.when(~value.isin(*tokens), value)
 
 
-def quote_field(value: Column, delimiter: str) -> Column:
+def quote_field(value: Column, delimiter: Column) -> Column:
     """A field as written: quoted with '"' only when it holds the delimiter, '"' or CR."""
     needs = value.contains(delimiter) | value.contains('"') | value.contains("\r")
     return F.when(needs, F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
@@ -134,9 +179,7 @@ def quote_field(value: Column, delimiter: str) -> Column:
 
 def join_record(values: Column, delimiter: Column) -> Column:
     """A record's values written as one line (no line end), with the row's delimiter."""
-    return by_delimiter(
-        delimiter, lambda d: F.array_join(F.transform(values, lambda v: quote_field(v, d)), d)
-    )
+    return F.call_function("array_join", F.transform(values, lambda v: quote_field(v, delimiter)), delimiter)
 
 
 def strip_quoted_spans(text: Column) -> Column:

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from logsift.operators.joins import join_lookup
 
 
-def join_countries(records: DataFrame, countries: DataFrame, country: str = "COUNTRY") -> DataFrame:
+def join_countries(
+    records: DataFrame, countries: DataFrame, country: str = "COUNTRY", extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Inner equi-join of search rows to country codes on the exact country name.
 
     Case, spaces and accents count and null matches nothing. Each matching
     countries row yields one output row, so repeated or ambiguous names
-    multiply search rows. Output: every ``records`` column plus COUNTRY_ISO.
+    multiply search rows. Output: every ``records`` column plus COUNTRY_ISO
+    (and the ``extra`` columns of ``countries``).
     """
-    lookup = countries.select(F.col(country).alias("__country"), "COUNTRY_ISO").where(F.col("__country").isNotNull())
+    lookup = countries.select(F.col(country).alias("__country"), "COUNTRY_ISO", *extra).where(
+        F.col("__country").isNotNull()
+    )
     joined = join_lookup(records, lookup, records[country] == F.col("__country"), "inner")
-    return joined.select(*[records[c] for c in records.columns], F.col("COUNTRY_ISO"))
+    return joined.select(*[records[c] for c in records.columns], F.col("COUNTRY_ISO"), *extra)
 
 
 def unmatched_countries(records: DataFrame, countries: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from logsift.sources.schema import (
     infer_types_per_group,
     typed_columns,
 )
-from logsift.session import DEFAULT_DATABASE, read_table, run_folder
+from logsift.session import DEFAULT_DATABASE, read_input, read_table, run_folder
 
 # The search-log table: six strings, then the two counts.
 RECORD_SCHEMA = (
@@ -211,7 +211,7 @@ SAMPLE_FOLDER = "landing/records/2026-01"
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "landing_files")
+    return read_input(spark, tables_dir, "landing_files")
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.plans.ingest import RECORDS_ROOT
-from logsift.session import read_table, run_folder
+from logsift.session import read_input, read_table, run_folder
 from logsift.sources.landing import month_files
 from logsift.streaming.ingest import load_landed_batch, read_loaded
 from logsift.streaming.report import _exists
@@ -57,7 +57,7 @@ def ingest_new_files(batch: DataFrame, state_dir: str, root: str = RECORDS_ROOT)
 
 def run_ingest_csv_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed files day by day of modified_at, then repeat the last day."""
-    landing = month_files(read_table(spark, tables_dir, "landing_files"), RECORDS_ROOT)
+    landing = month_files(read_input(spark, tables_dir, "landing_files"), RECORDS_ROOT)
     state = run_folder(spark, "incremental-ingest")
     day = F.to_date("modified_at")
     days = [r[0] for r in landing.select(day.alias("d")).distinct().orderBy("d").collect()]

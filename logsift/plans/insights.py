@@ -18,7 +18,7 @@ from logsift.operators.translate import (
     translation_pairs,
 )
 from logsift.plans.report import project_base
-from logsift.session import read_table
+from logsift.session import read_input, read_table
 
 # Rows exported at or after this instant count as the new batch.
 EXPORT_CUTOFF = "2026-03-01 00:00:00"
@@ -28,7 +28,7 @@ RECORD_KEYS = ("LOCAL_DATE", "COUNTRY", "DEVICE", "SECTION", "LANGUAGE", "SEARCH
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "search_records")
+    return read_input(spark, tables_dir, "search_records")
 
 
 def _base(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logsift.sources import csv as csvsrc
 from logsift.sources.landing import csv_files, files_in_folder
-from logsift.session import read_table
+from logsift.session import read_input, read_table
 
 # The search-log columns a record file must have, in order.
 RECORD_HEADER = ("LOCAL_DATE", "COUNTRY", "DEVICE", "SECTION", "LANGUAGE", "SEARCH_QUERY", "SEARCHS", "SESSIONS")
@@ -21,7 +21,7 @@ SCAN_FOLDER = "landing/records/2026-01"
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "landing_files")
+    return read_input(spark, tables_dir, "landing_files")
 
 
 def _records(spark: SparkSession, tables_dir: str, fields) -> DataFrame:

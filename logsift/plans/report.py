@@ -10,7 +10,7 @@ lookup and the backend sees each distinct eligible pair once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.search import (
@@ -23,8 +23,9 @@ from logsift.functions.search import (
     os_part,
 )
 from logsift.operators.countries import join_countries
+from logsift.operators.joins import is_small, join_lookup
 from logsift.operators.translate import PhraseBookBackend
-from logsift.session import DEFAULT_DATABASE, read_table
+from logsift.session import DEFAULT_DATABASE, read_input, read_table
 from logsift.sinks.tables import replace_table
 
 REPORT_TABLE = "final_table"
@@ -61,7 +62,7 @@ PREVIEW_ORDER = (
 )
 
 
-def derive_base(joined: DataFrame) -> DataFrame:
+def derive_base(joined: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Derived report columns for joined rows (search rows with COUNTRY_ISO)."""
     lang = normalize_language("LANGUAGE")
     qtype = classify_query("SEARCH_QUERY")
@@ -78,6 +79,7 @@ def derive_base(joined: DataFrame) -> DataFrame:
         language_ok(lang, qtype).alias("LANGUAGE_OK"),
         "SEARCHS",
         "SESSIONS",
+        *extra,
     )
 
 
@@ -95,6 +97,28 @@ def collapse_base(base: DataFrame) -> DataFrame:
     )
 
 
+def ranked_names(countries: DataFrame) -> DataFrame:
+    """Distinct country names with their rank in code-point order (1 = smallest)."""
+    names = countries.select("COUNTRY").where(F.col("COUNTRY").isNotNull()).distinct()
+    return names.select("COUNTRY", F.dense_rank().over(Window.orderBy("COUNTRY")).alias("__name_rank"))
+
+
+def collapse_ranked(base: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``collapse_base`` with the country name carried as an integer rank.
+
+    The maximum of a string column forces a sort-based aggregation over all
+    rows; the rank (order-preserving) keeps the big aggregation hash-based,
+    and the few distinct names are joined back after grouping.
+    """
+    grouped = base.groupBy(*REPORT_KEYS).agg(
+        F.max("__name_rank").alias("__name_rank"),
+        F.max("SEARCHS").alias("SEARCHS"),
+        F.max("SESSIONS").alias("SESSIONS"),
+    )
+    named = join_lookup(grouped, ranks.withColumnRenamed("COUNTRY", "COUNTRY_NAME"), "__name_rank", "left")
+    return named.drop("__name_rank")
+
+
 def finish_report(grouped: DataFrame, backend=None) -> DataFrame:
     """Add SEARCH_QUERY_TRANSLATED to grouped rows and order the columns.
 
@@ -115,10 +139,18 @@ def search_report(records: DataFrame, countries: DataFrame, backend=None, limit:
     ``backend`` translates eligible searches (None keeps every search as is).
     ``limit`` keeps only the first n joined rows before grouping, for trial runs.
     """
-    joined = join_countries(records, countries)
+    if not is_small(countries):
+        joined = join_countries(records, countries)
+        if limit is not None:
+            joined = first_joined_rows(joined, limit)
+        return finish_report(collapse_base(derive_base(joined)), backend)
+    ranks = ranked_names(countries)
+    lookup = countries.join(F.broadcast(ranks), "COUNTRY")
+    joined = join_countries(records, lookup, extra=("__name_rank",))
     if limit is not None:
         joined = first_joined_rows(joined, limit)
-    return finish_report(collapse_base(derive_base(joined)), backend)
+    base = derive_base(joined, extra=("__name_rank",))
+    return finish_report(collapse_ranked(base, ranks), backend)
 
 
 def first_joined_rows(joined: DataFrame, n: int) -> DataFrame:
@@ -135,7 +167,7 @@ def store_report(report: DataFrame, database: str = DEFAULT_DATABASE, table: str
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    return read_table(spark, tables_dir, "search_records"), read_table(spark, tables_dir, "countries")
+    return read_input(spark, tables_dir, "search_records"), read_table(spark, tables_dir, "countries")
 
 
 def run_search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,4 +217,4 @@ def run_materialize_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored search log in full."""
-    return read_table(spark, tables_dir, "search_records")
+    return read_input(spark, tables_dir, "search_records")

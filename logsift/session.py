@@ -95,6 +95,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A small file read as one or two splits would leave most cores idle for
+    every step up to the first shuffle; a round-robin repartition fixes
+    that. Inputs that already come in enough splits (any large table) are
+    returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Tables whose rows are few but heavy (one row per landed file): jobs spread
+# them over the cluster when they arrive in few splits.
+GROWING_TABLES = ("landing_files",)
+
+
+def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a table for a job; tables of heavy rows are spread over the cluster."""
+    df = read_table(spark, tables_dir, name)
+    return spread(df) if name in GROWING_TABLES else df
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably so later actions do not recompute it.
 

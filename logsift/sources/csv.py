@@ -7,9 +7,8 @@ raw tokens, so each file is parsed once.
 
 A file arrives as one row (its content is one value), so its records are
 cut in the task that reads it; all later steps work per record and spread
-over the cluster. Delimiter detection counts candidates per line and
-aggregates with partial aggregation, so no file's lines are gathered in one
-place.
+over the cluster. Delimiter detection runs on the file's own row, so the
+content is read, cleaned and cut once, with no join back to it.
 """
 
 from __future__ import annotations
@@ -18,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.csvtext import (
-    DELIMITERS,
     REPLACEMENT_CHAR,
     count_char_bytes,
+    detect_delimiter,
     flatten_newlines,
     join_record,
     null_token,
@@ -28,7 +27,6 @@ from logsift.functions.csvtext import (
     split_records,
     split_tokens,
     strip_nul,
-    strip_quoted_spans,
     token_value,
     trimmed_value,
 )
@@ -64,51 +62,18 @@ def clean_files(landing: DataFrame) -> DataFrame:
 
 
 def detect_delimiters(cleaned: DataFrame) -> DataFrame:
-    """Per file: the delimiter among comma, tab, semicolon, pipe and colon.
-
-    Quoted spans are removed, the text is cut into lines, and each
-    candidate's count is taken per line. For each candidate the most common
-    non-zero count wins (its support is the number of lines having it);
-    the file's delimiter is the candidate with the largest support, ties
-    going to the larger count, then the earlier candidate. A file where no
-    candidate occurs gets a comma.
-    """
-    lines = cleaned.select("FILE_PATH", F.explode(F.split(strip_quoted_spans(F.col("TEXT")), "\n")).alias("line"))
-    per_line = lines.select(
-        "FILE_PATH",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("cand"),
-                        (F.length("line") - F.length(F.replace(F.col("line"), F.lit(d), F.lit("")))).alias("cnt"),
-                    )
-                    for i, d in enumerate(DELIMITERS)
-                ]
-            )
-        ),
-    ).where(F.col("cnt") > 0)
-    support = per_line.groupBy("FILE_PATH", "cand", "cnt").agg(F.count(F.lit(1)).alias("support"))
-    best = support.groupBy("FILE_PATH").agg(F.max(F.struct("support", "cnt", (-F.col("cand")).alias("neg"))).alias("b"))
-    chosen = best.select(
-        "FILE_PATH", F.element_at(F.array(*[F.lit(d) for d in DELIMITERS]), 1 - F.col("b.neg")).alias("DELIMITER")
-    )
-    files = cleaned.select("FILE_PATH")
-    return files.join(chosen, "FILE_PATH", "left").select(
-        "FILE_PATH", F.coalesce(F.col("DELIMITER"), F.lit(",")).alias("DELIMITER")
-    )
+    """Per cleaned file: FILE_PATH and DELIMITER (see ``detect_delimiter``)."""
+    return cleaned.select("FILE_PATH", detect_delimiter(F.col("TEXT")).alias("DELIMITER"))
 
 
 def parsed_files(landing: DataFrame) -> DataFrame:
-    """Per CSV file: cleaned text, delimiter and the array of record bodies.
+    """Per CSV file: delimiter and the array of record bodies, in one pass over each file.
 
     Columns: FILE_PATH, DELIMITER, NUL_BYTES, REPLACEMENTS, RECORDS (array of
     record bodies, the header first) and modified_at when present.
     """
-    cleaned = clean_files(csv_files(landing))
-    delims = detect_delimiters(cleaned)
-    with_delim = cleaned.join(delims, "FILE_PATH")
-    return with_delim.withColumn("RECORDS", split_records(F.col("TEXT"), F.col("DELIMITER"))).drop("TEXT")
+    cleaned = clean_files(csv_files(landing)).withColumn("DELIMITER", detect_delimiter(F.col("TEXT")))
+    return cleaned.withColumn("RECORDS", split_records(F.col("TEXT"), F.col("DELIMITER"))).drop("TEXT")
 
 
 def record_tokens(files: DataFrame, include_header: bool = False) -> DataFrame:
@@ -119,10 +84,11 @@ def record_tokens(files: DataFrame, include_header: bool = False) -> DataFrame:
     exploded = files.select(
         F.col("FILE_PATH").alias("SOURCE_FILE"),
         "DELIMITER",
-        F.posexplode("RECORDS").alias("RECORD_NO", "BODY"),
+        F.posexplode_outer("RECORDS").alias("RECORD_NO", "BODY"),
     )
-    if not include_header:
-        exploded = exploded.where(F.col("RECORD_NO") > 0)
+    # The outer explode keeps the planner from adding a size(RECORDS) filter,
+    # which would cut the records a second time; its null row is dropped here.
+    exploded = exploded.where(F.col("RECORD_NO") > 0 if not include_header else F.col("RECORD_NO").isNotNull())
     return exploded.select(
         "SOURCE_FILE",
         F.col("RECORD_NO").cast("bigint").alias("RECORD_NO"),
