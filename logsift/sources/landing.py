@@ -20,16 +20,63 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Marker files written by Spark's own writers, never data.
+_MARKERS = ("_SUCCESS",)
+
+
+def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> list[tuple[str, int, int]]:
+    """(path, length, modification ms) of the files under ``folder``.
+
+    Names starting with '.' (checksum files) and Spark's ``_SUCCESS`` markers
+    are skipped; names starting with '_' are kept, unlike Spark's own file
+    sources, which hide them. The listing is metadata only.
+    """
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        raise FileNotFoundError(folder)
+    out = []
+    it = fs.listFiles(root, recursive)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if name.startswith(".") or name in _MARKERS:
+            continue
+        out.append((st.getPath().toUri().getPath(), st.getLen(), st.getModificationTime()))
+    return out
+
+
+def _read_bytes(batches):
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    local = pafs.LocalFileSystem()
+    for b in batches:
+        contents = []
+        for path in b["path"]:
+            with local.open_input_stream(path, compression=None) as f:
+                contents.append(f.read())
+        yield pd.DataFrame({"file_path": b["rel"], "modified_at": b["modified_at"], "content": contents})
+
+
 def read_landing_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """Files under ``folder`` as landed-file rows; ``file_path`` is relative to it."""
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
+    """Files under ``folder`` as landed-file rows; ``file_path`` is relative to it.
+
+    The folder is listed on the driver and the bytes are read by the tasks,
+    one file per row, spread over the cluster.
+    """
+    from logsift.session import ship_package
+
+    listing = list_files(spark, folder, recursive)
     base = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
-    rel = F.regexp_replace(F.expr("parse_url(path, 'PATH')"), F.lit("^" + re.escape(base)), F.lit(""))
-    return df.select(
-        rel.alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
+    rows = [(p, p[len(base):] if p.startswith(base) else p, int(ms)) for p, _, ms in listing]
+    paths = spark.createDataFrame(rows, "path string, rel string, ms long").select(
+        "path", "rel", F.timestamp_millis("ms").cast("timestamp_ntz").alias("modified_at")
     )
+    n = max(1, min(len(rows), spark.sparkContext.defaultParallelism))
+    ship_package(spark)
+    return paths.repartition(n).mapInPandas(_read_bytes, "file_path string, modified_at timestamp_ntz, content binary")
 
 
 def csv_files(landing: DataFrame) -> DataFrame:

@@ -104,3 +104,26 @@ def trimmed(token: str) -> str:
 def load_value(token: str):
     v = trimmed(token).replace("\n", " ")
     return None if v in ("NULL", "") else v
+
+
+def prepared_line(values: list[str], d: str) -> str:
+    out = []
+    for v in values:
+        v = v.replace("\n", " ")
+        if d in v or '"' in v or "\r" in v:
+            v = '"' + v.replace('"', '""') + '"'
+        out.append(v)
+    return d.join(out)
+
+
+def landed_records(files):
+    """Per CSV file path: (delimiter, header values, [(raw token, value) per field] per record)."""
+    out = {}
+    for path, content in files:
+        if not path.lower().endswith(".csv"):
+            continue
+        text, _, _ = clean(content)
+        d = detect(text)
+        recs = parse(text, d)
+        out[path] = (d, recs)
+    return out
