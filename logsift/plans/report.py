@@ -166,8 +166,8 @@ def store_report(report: DataFrame, database: str = DEFAULT_DATABASE, table: str
 # -- jobs over a folder of Parquet tables ------------------------------------
 
 
-def _inputs(spark: SparkSession, tables_dir: str):
-    return read_input(spark, tables_dir, "search_records"), read_table(spark, tables_dir, "countries")
+def _inputs(spark: SparkSession, tables_dir: str, heavy: bool = True):
+    return read_input(spark, tables_dir, "search_records", heavy), read_table(spark, tables_dir, "countries")
 
 
 def run_search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ def run_report_preview(spark: SparkSession, tables_dir: str, n: int = 50) -> Dat
 
 def run_preview_limit(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
     """The first ``n`` joined rows, before any aggregation."""
-    records, countries = _inputs(spark, tables_dir)
+    records, countries = _inputs(spark, tables_dir, heavy=False)
     return first_joined_rows(join_countries(records, countries), n)
 
 
@@ -202,7 +202,7 @@ def run_project_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_join_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, countries = _inputs(spark, tables_dir)
+    records, countries = _inputs(spark, tables_dir, heavy=False)
     return join_countries(records, countries)
 
 

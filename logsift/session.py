@@ -114,10 +114,14 @@ def spread(df: DataFrame) -> DataFrame:
 GROWING_TABLES = ("landing_files",)
 
 
-def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table for a job; tables of heavy rows are spread over the cluster."""
+def read_input(spark: SparkSession, tables_dir: str, name: str, heavy: bool = False) -> DataFrame:
+    """Read a table for a job; tables of heavy rows are spread over the cluster.
+
+    ``heavy`` marks a job whose per-row work (parsing, classification) is
+    large enough to pay for spreading a small input too.
+    """
     df = read_table(spark, tables_dir, name)
-    return spread(df) if name in GROWING_TABLES else df
+    return spread(df) if heavy or name in GROWING_TABLES else df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

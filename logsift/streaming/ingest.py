@@ -23,7 +23,13 @@ REJECT_COLUMNS = ("SOURCE_FILE", "RECORD_NO", "LINE", "REASON", "COLUMN_NAME")
 
 
 def _write_by_file(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("SOURCE_FILE").parquet(path)
+    (
+        df.hint("rebalance", "SOURCE_FILE")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("SOURCE_FILE")
+        .parquet(path)
+    )
 
 
 def load_landed_batch(files: DataFrame, table: str, quarantine: str, root: str = RECORDS_ROOT) -> None:
