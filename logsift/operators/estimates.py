@@ -51,12 +51,13 @@ def heavy_hitter_queries(base: DataFrame, k: int = 20, min_share: float = 0.005)
     Totals per (language, search) are summed with partial aggregation. Only
     searches holding at least ``min_share`` of their language's total are
     kept before ranking, so at most 1 / min_share candidates per language
-    reach the window; the language totals are one row per language.
-    Every search with at least 5% of its language is among the top k = 20.
+    reach the window, which keeps a partial top k per task before its
+    shuffle; the language totals are one row per language. Every search with
+    at least 5% of its language is among the top k = 20.
     """
     rows = base.where(F.col("SEARCH_QUERY").isNotNull())
     totals = rows.groupBy("LANGUAGE", "SEARCH_QUERY").agg(F.coalesce(F.sum("SEARCHS"), F.lit(0)).alias("TOTAL"))
-    per_lang = totals.groupBy("LANGUAGE").agg(F.sum("TOTAL").alias("LANG_TOTAL"))
+    per_lang = rows.groupBy("LANGUAGE").agg(F.coalesce(F.sum("SEARCHS"), F.lit(0)).alias("LANG_TOTAL"))
     per_lang = per_lang.withColumnRenamed("LANGUAGE", "__lang")
     cand = join_lookup(totals, per_lang, totals["LANGUAGE"].eqNullSafe(F.col("__lang"))).drop("__lang")
     cand = cand.where(F.col("TOTAL") >= F.col("LANG_TOTAL") * F.lit(min_share))

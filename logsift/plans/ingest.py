@@ -79,8 +79,8 @@ def infer_schema(
 
     Names and column count come from the header of the first file in path
     order. By default every record with that many fields counts; with
-    ``sample_rows`` only the first records of that first file do, as the
-    original loader did. ``overrides`` pins the type of named columns.
+    ``sample_rows`` only the first records of that first file do (the
+    legacy sampling rule). ``overrides`` pins the type of named columns.
     """
     path, names = first_file_header(files)
     if not names:
