@@ -159,6 +159,15 @@ def reconcile(files: DataFrame, classified: DataFrame) -> DataFrame:
     )
 
 
+def rejects_by_reason(classified: DataFrame) -> DataFrame:
+    """Rejected records counted per file, reason and failing column."""
+    return (
+        classified.where(F.col("REASON").isNotNull())
+        .groupBy("SOURCE_FILE", "REASON", "COLUMN_NAME")
+        .agg(F.count(F.lit(1)).alias("RECORDS"))
+    )
+
+
 TARGET_TYPES = tuple(RECORD_SCHEMA)
 
 
@@ -253,6 +262,21 @@ def run_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(files, classified_records(files, RECORD_SCHEMA))
 
 
+def run_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records each input file loses, by reason and column."""
+    return rejects_by_reason(_classified(spark, tables_dir))
+
+
+def run_stage_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current stage after staging the record files: name, sizes and SHA-256 per file."""
+    from logsift.sinks.files import stage_manifest
+
+    files = month_files(_landing(spark, tables_dir), RECORDS_ROOT)
+    root = run_folder(spark, "stage")
+    stage_compressed(files, root)
+    return stage_manifest(spark, root)
+
+
 def run_replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed rows to table ``records`` twice and read it back."""
     rows = run_typed_load(spark, tables_dir)

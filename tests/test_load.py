@@ -74,6 +74,24 @@ def test_loaded_and_rejected_match_model(spark, request, which):
         assert r.LOADED == sum(1 for k in want_rows if k[0] == r.SOURCE_FILE)
 
 
+def test_rejects_by_reason_counts_every_reject(spark, odd_dir):
+    from collections import Counter
+
+    _, want_rejects = expected(odd_dir)
+    want = Counter((path, reason, col) for (path, _), (_, reason, col) in want_rejects.items())
+    got = {(r.SOURCE_FILE, r.REASON, r.COLUMN_NAME): r.RECORDS for r in ingest.run_rejects_by_reason(spark, odd_dir).collect()}
+    assert got == dict(want)
+
+
+def test_stage_manifest_describes_the_landed_bytes(spark, odd_dir):
+    import hashlib
+
+    files = {r.file_path.rsplit("/", 1)[-1] + ".gz": bytes(r.content)
+             for r in month_files(read_table(spark, odd_dir, "landing_files")).collect()}
+    got = {r.STAGED_NAME: (r.BYTES, r.SHA256) for r in ingest.run_stage_manifest(spark, odd_dir).collect()}
+    assert got == {n: (len(b), hashlib.sha256(b).hexdigest()) for n, b in files.items()}
+
+
 def test_ingest_replaces_the_table(spark, sf_small):
     first = ingest.run_ingest_csv(spark, sf_small).count()
     second = ingest.run_ingest_csv(spark, sf_small).count()
