@@ -40,7 +40,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Lines are cut at LF only. POS increases with the line's place within its
     block, and blocks follow their byte offset, so (BLOCK, POS) is file order.
     """
-    df = spark.read.option("lineSep", "\n").text(paths)
+    df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
     return df.select(
         F.col("_metadata.file_path").alias("SOURCE_FILE"),
         F.col("_metadata.file_block_start").alias("BLOCK"),
