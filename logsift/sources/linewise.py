@@ -49,41 +49,48 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def _block_window(exclusive: bool = True):
-    w = Window.partitionBy(*KEYS).orderBy("POS")
+def _block_window(exclusive: bool = True, keys=KEYS, order: str = "POS"):
+    w = Window.partitionBy(*keys).orderBy(order)
     return w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
 
 
-def _block_offsets(spark: SparkSession, totals: DataFrame, fold) -> list[tuple]:
+def _block_offsets(spark: SparkSession, totals: DataFrame, fold, keys=KEYS) -> list[tuple]:
     """Per block, the state carried in from earlier blocks of the same file.
 
     ``totals`` has one row per block; ``fold(carry, row) -> carry`` runs in
     file order. One row per block reaches the driver, a number bounded by
     the input size divided by the block size.
     """
-    rows = totals.orderBy(*KEYS).collect()
+    rows = totals.orderBy(*keys).collect()
     out, carry, current = [], None, None
     for r in rows:
-        if r["SOURCE_FILE"] != current:
-            current, carry = r["SOURCE_FILE"], fold(None, None)
-        out.append((r["SOURCE_FILE"], r["BLOCK"], *carry))
+        if r[keys[0]] != current:
+            current, carry = r[keys[0]], fold(None, None)
+        out.append((r[keys[0]], r[keys[1]], *carry))
         carry = fold(carry, r)
     return out
 
 
-def file_prefix_sum(lines: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the earlier lines of the same file."""
+def file_prefix_sum(lines: DataFrame, value: str, out: str, keys=KEYS, order: str = "POS") -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the earlier rows of the same file.
+
+    ``keys`` are the file and a block column (rows of one block are summed in
+    one task, ordered by ``order``); blocks are ordered by their key.
+    """
     spark = lines.sparkSession
-    totals = lines.groupBy(*KEYS).agg(F.sum(value).alias("__t"))
+    totals = lines.groupBy(*keys).agg(F.sum(value).alias("__t"))
 
     def fold(carry, row):
         if row is None:
             return (0,)
         return (carry[0] + int(row["__t"] or 0),)
 
-    offsets = spark.createDataFrame(_block_offsets(spark, totals, fold), "SOURCE_FILE string, BLOCK long, __off long")
-    local = F.coalesce(F.sum(value).over(_block_window()), F.lit(0))
-    return lines.join(F.broadcast(offsets), list(KEYS)).withColumn(out, (F.col("__off") + local).cast("bigint")).drop("__off")
+    types = dict(lines.dtypes)
+    schema = f"{keys[0]} {types[keys[0]]}, {keys[1]} {types[keys[1]]}, __off long"
+    offsets = spark.createDataFrame(_block_offsets(spark, totals, fold, keys), schema)
+    local = F.coalesce(F.sum(value).over(_block_window(True, keys, order)), F.lit(0))
+    joined = lines.join(F.broadcast(offsets), list(keys))
+    return joined.withColumn(out, (F.col("__off") + local).cast("bigint")).drop("__off")
 
 
 # -- delimiter detection ---------------------------------------------------------
