@@ -9,19 +9,26 @@ from logsift.operators.joins import join_lookup
 
 
 def join_countries(
-    records: DataFrame, countries: DataFrame, country: str = "COUNTRY", extra: tuple[str, ...] = ()
+    records: DataFrame,
+    countries: DataFrame,
+    country: str = "COUNTRY",
+    extra: tuple[str, ...] = (),
+    known_small: bool = False,
 ) -> DataFrame:
     """Inner equi-join of search rows to country codes on the exact country name.
 
     Case, spaces and accents count and null matches nothing. Each matching
     countries row yields one output row, so repeated or ambiguous names
     multiply search rows. Output: every ``records`` column plus COUNTRY_ISO
-    (and the ``extra`` columns of ``countries``).
+    (and the ``extra`` columns of ``countries``). ``known_small`` says the
+    caller has already checked the country table's size.
     """
     lookup = countries.select(F.col(country).alias("__country"), "COUNTRY_ISO", *extra).where(
         F.col("__country").isNotNull()
     )
-    joined = join_lookup(records, lookup, records[country] == F.col("__country"), "inner")
+    cond = records[country] == F.col("__country")
+    # A caller that has already bounded the country table broadcasts it as is.
+    joined = records.join(F.broadcast(lookup), cond, "inner") if known_small else join_lookup(records, lookup, cond, "inner")
     return joined.select(*[records[c] for c in records.columns], F.col("COUNTRY_ISO"), *extra)
 
 

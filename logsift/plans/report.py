@@ -103,7 +103,7 @@ def ranked_names(countries: DataFrame) -> DataFrame:
     return names.select("COUNTRY", F.dense_rank().over(Window.orderBy("COUNTRY")).alias("__name_rank"))
 
 
-def collapse_ranked(base: DataFrame, ranks: DataFrame) -> DataFrame:
+def collapse_ranked(base: DataFrame, ranks: DataFrame, known_small: bool = False) -> DataFrame:
     """``collapse_base`` with the country name carried as an integer rank.
 
     The maximum of a string column forces a sort-based aggregation over all
@@ -115,7 +115,11 @@ def collapse_ranked(base: DataFrame, ranks: DataFrame) -> DataFrame:
         F.max("SEARCHS").alias("SEARCHS"),
         F.max("SESSIONS").alias("SESSIONS"),
     )
-    named = join_lookup(grouped, ranks.withColumnRenamed("COUNTRY", "COUNTRY_NAME"), "__name_rank", "left")
+    names = ranks.withColumnRenamed("COUNTRY", "COUNTRY_NAME")
+    if known_small:
+        named = grouped.join(F.broadcast(names), "__name_rank", "left")
+    else:
+        named = join_lookup(grouped, names, "__name_rank", "left")
     return named.drop("__name_rank")
 
 
@@ -144,13 +148,14 @@ def search_report(records: DataFrame, countries: DataFrame, backend=None, limit:
         if limit is not None:
             joined = first_joined_rows(joined, limit)
         return finish_report(collapse_base(derive_base(joined)), backend)
+    # The country table is bounded, so everything derived from it is too.
     ranks = ranked_names(countries)
     lookup = countries.join(F.broadcast(ranks), "COUNTRY")
-    joined = join_countries(records, lookup, extra=("__name_rank",))
+    joined = join_countries(records, lookup, extra=("__name_rank",), known_small=True)
     if limit is not None:
         joined = first_joined_rows(joined, limit)
     base = derive_base(joined, extra=("__name_rank",))
-    return finish_report(collapse_ranked(base, ranks), backend)
+    return finish_report(collapse_ranked(base, ranks, known_small=True), backend)
 
 
 def first_joined_rows(joined: DataFrame, n: int) -> DataFrame:
