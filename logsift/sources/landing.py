@@ -43,19 +43,30 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> list
         name = st.getPath().getName()
         if name.startswith(".") or name in _MARKERS:
             continue
-        out.append((st.getPath().toUri().getPath(), st.getLen(), st.getModificationTime()))
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     return out
 
 
+def _open(uri: str):
+    """A pyarrow file system and path for a Hadoop path URI (local or remote)."""
+    from urllib.parse import unquote, urlparse
+
+    import pyarrow.fs as pafs
+
+    parsed = urlparse(uri)
+    if parsed.scheme in ("", "file"):
+        return pafs.LocalFileSystem(), unquote(parsed.path)
+    return pafs.FileSystem.from_uri(uri)
+
+
 def _read_bytes(batches):
     import pandas as pd
-    import pyarrow.fs as pafs
 
-    local = pafs.LocalFileSystem()
     for b in batches:
         contents = []
-        for path in b["path"]:
-            with local.open_input_stream(path, compression=None) as f:
+        for uri in b["path"]:
+            fs, path = _open(uri)
+            with fs.open_input_stream(path, compression=None) as f:
                 contents.append(f.read())
         yield pd.DataFrame({"file_path": b["rel"], "modified_at": b["modified_at"], "content": contents})
 
@@ -69,8 +80,15 @@ def read_landing_folder(spark: SparkSession, folder: str, recursive: bool = True
     from logsift.session import ship_package
 
     listing = list_files(spark, folder, recursive)
-    base = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
-    rows = [(p, p[len(base):] if p.startswith(base) else p, int(ms)) for p, _, ms in listing]
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    base = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath().rstrip("/") + "/"
+
+    def relative(uri: str) -> str:
+        path = jvm.org.apache.hadoop.fs.Path(uri).toUri().getPath()
+        return path[len(base):] if path.startswith(base) else path
+
+    rows = [(p, relative(p), int(ms)) for p, _, ms in listing]
     paths = spark.createDataFrame(rows, "path string, rel string, ms long").select(
         "path", "rel", F.timestamp_millis("ms").cast("timestamp_ntz").alias("modified_at")
     )
