@@ -26,7 +26,7 @@ from logsift.sources.schema import (
     infer_types_per_group,
     typed_columns,
 )
-from logsift.session import DEFAULT_DATABASE, read_input, read_table, run_folder
+from logsift.session import DEFAULT_DATABASE, read_input, run_folder
 
 # The search-log table: six strings, then the two counts.
 RECORD_SCHEMA = (

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.plans.ingest import RECORDS_ROOT
-from logsift.session import read_input, read_table, run_folder
+from logsift.session import read_input, run_folder
 from logsift.sources.landing import month_files
 from logsift.streaming.ingest import load_landed_batch, read_loaded
 from logsift.streaming.report import _exists

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logsift.sources import csv as csvsrc
 from logsift.sources.landing import csv_files, files_in_folder
-from logsift.session import read_input, read_table
+from logsift.session import read_input
 
 # The search-log columns a record file must have, in order.
 RECORD_HEADER = ("LOCAL_DATE", "COUNTRY", "DEVICE", "SECTION", "LANGUAGE", "SEARCH_QUERY", "SEARCHS", "SESSIONS")

@@ -6,7 +6,6 @@ import os
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from logsift.plans import ingest
 from logsift.sinks.files import read_stage, stage_compressed
