@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.search import TRANSLATABLE_LANGUAGES, language_ok, normalize_language, classify_query
-from logsift.operators.joins import join_lookup
+from logsift.operators.joins import is_small, join_lookup
 from logsift.session import run_folder, ship_package
 
 TARGET_LANGUAGE = "es"
@@ -41,6 +41,17 @@ class PhraseBookBackend:
         if target != TARGET_LANGUAGE:
             raise ValueError("the phrase book holds translations into Spanish only")
         self.phrase_book = phrase_book
+        self._small = None
+
+    def _join(self, left: DataFrame, right: DataFrame, on, how: str) -> DataFrame:
+        """Join to the reduced book, broadcast when the raw book is small.
+
+        The raw book's row count bounds the reduced table, so it is counted
+        once per backend, without the grouping's shuffle.
+        """
+        if self._small is None:
+            self._small = is_small(self.phrase_book)
+        return left.join(F.broadcast(right) if self._small else right, on, how)
 
     def table(self) -> DataFrame:
         """One row per translatable ``(SOURCE_LANG, TEXT)`` with its chosen translation."""
@@ -56,12 +67,12 @@ class PhraseBookBackend:
 
     def translate_pairs(self, pairs: DataFrame) -> DataFrame:
         """Translations for distinct ``(SOURCE_LANG, TEXT)`` pairs; misses give null."""
-        return join_lookup(pairs.select("SOURCE_LANG", "TEXT"), self.table(), ["SOURCE_LANG", "TEXT"], "left")
+        return self._join(pairs.select("SOURCE_LANG", "TEXT"), self.table(), ["SOURCE_LANG", "TEXT"], "left")
 
     def attach(self, df: DataFrame, text: str, lang: str, out: str) -> DataFrame:
         """Add column ``out``: the translation of ``text`` from ``lang``, or ``text``."""
         t = self.table().withColumnRenamed("SOURCE_LANG", "__l").withColumnRenamed("TEXT", "__t")
-        joined = join_lookup(df, t, (F.col(lang) == F.col("__l")) & (F.col(text) == F.col("__t")), "left")
+        joined = self._join(df, t, (F.col(lang) == F.col("__l")) & (F.col(text) == F.col("__t")), "left")
         return joined.withColumn(out, F.coalesce(F.col("TRANSLATED"), F.col(text))).drop("__l", "__t", "TRANSLATED")
 
 
