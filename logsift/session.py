@@ -22,18 +22,19 @@ DEFAULT_DATABASE = "search_logs"
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session's working files.
 
-    Uses ``spark.checkpoint.dir``. When it is unset and Spark runs in local
-    mode (one machine), a private temporary folder is created and recorded in
-    the session; on a cluster an unset folder is an error, because a folder
-    local to the driver is not visible to executors.
+    Uses ``spark.checkpoint.dir``, or the checkpoint folder set on the Spark
+    context. When neither is set and Spark runs in local mode (one machine),
+    a private temporary folder becomes the context's checkpoint folder; on a
+    cluster an unset folder is an error, because a folder local to the
+    driver is not visible to executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on a shared file system")
-        root = tempfile.mkdtemp(prefix="logsift-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logsift-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
