@@ -14,5 +14,5 @@ from logsift.session import run_folder
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder below the session's shared one and read it back."""
     path = f"{run_folder(df.sparkSession, job)}/rows"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
