@@ -221,3 +221,14 @@ def run_remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that repeat."""
     left = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``docs`` with the remaining text in place of each text; documents of which nothing is left go.
+
+    Characters that a removed string cuts in two go with it. A column n_chars, if there is one, follows the new text.
+    """
+    cut = "�"
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit(cut), F.lit("")))
+    left = remove_repeats(docs, length).withColumn("text", text).where("n_removed = 0 or length(text) > 0")
+    return (left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left).select(*(f"`{c}`" for c in docs.columns))
