@@ -56,8 +56,11 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return total[new], np.bincount(own[new], minlength=len(texts))
 
 
-def signatures(sets: np.ndarray, counts: np.ndarray, levels: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The index entries of each set and the set each belongs to. ``levels`` has a frequency level per sketch counter."""
+def signatures(sets: np.ndarray, counts: np.ndarray, levels: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The index entries of each set, the set each belongs to, and how many of the set's shingles come before it.
+
+    ``levels`` has a frequency level per sketch counter. For a pair of shingles these are the ones before its first.
+    """
     own = np.repeat(np.arange(len(counts)), counts)
     level = levels[(sets >> np.uint64(42)).astype(np.int64)]
     order = np.lexsort((sets, level, own))
@@ -67,6 +70,7 @@ def signatures(sets: np.ndarray, counts: np.ndarray, levels: np.ndarray, frequen
     often = level >= frequent
     single = (rank <= missed[own]) & ~often
     keys, owners = [sets[single]], [own[single]]
+    before = [rank[single]]
     lacking = missed + 1 - np.bincount(own[single], minlength=len(counts))
     at = offsets(counts)
     for k in np.flatnonzero((lacking > 0) & (counts > 1)).tolist():
@@ -75,7 +79,8 @@ def signatures(sets: np.ndarray, counts: np.ndarray, levels: np.ndarray, frequen
         a, b = np.triu_indices(len(chosen), 1)
         keys.append(mix(chosen[a] * np.uint64(5) + chosen[b]))
         owners.append(np.full(len(a), k))
-    return np.concatenate(keys), np.concatenate(owners)
+        before.append(first - at[k] + a)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(before)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -137,14 +142,14 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         for batch in slices(batches):
             found, n = shingle_sets(batch.column("text"), width)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found ^ np.uint64(0x5BF03635)))])[offsets(n)]
-            keys, owners = signatures(found, n, levels, frequent, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(mix(sums[1:] - sums[:-1]).view(np.int64)[owners])], ["entry", "set_id"])
+            keys, owners, before = signatures(found, n, levels, frequent, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(mix(sums[1:] - sums[:-1]).view(np.int64)[owners]), pa.array(before)], ["entry", "set_id", "before"])
 
     # Index entries of more than one set, with one document and the size of each set.
-    entries = rows.mapInArrow(index, "entry long, set_id long")
+    entries = rows.mapInArrow(index, "entry long, set_id long, before long")
     shared = entries.groupBy("entry").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("entry")
     groups = sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"))
-    members = saved(entries.join(shared, "entry").distinct().join(groups, "set_id").select("entry", "doc", "n"), "members")
+    members = saved(entries.join(shared, "entry").distinct().join(groups, "set_id").select("entry", "doc", "n", "before"), "members")
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
     texts = saved(rows.join(wanted, "doc_id").groupBy("doc_id").agg(F.first("text").alias("text")), "texts")
 
@@ -156,19 +161,23 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             common = np.array([len(np.intersect1d(a[at[k] : at[k + 1]], b[to[k] : to[k + 1]], assume_unique=True)) for k in range(len(na))], np.int64)
             yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * (na + nb - common)))
 
+    # What comes before the first common entry is not common: the most that two texts
+    # can share, against the least that their union can hold.
+    possible = f"100 * least(na - before_a, nb - before_b) >= {percent} * greatest(na + before_b, nb + before_a)"
+
     def similar(pairs: DataFrame) -> DataFrame:
-        close = pairs.where(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b").distinct()
         sides = [texts.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
-        return saved(close.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "similar")
+        return saved(pairs.select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "similar")
 
-    hubs = members.groupBy("entry").agg(F.min(F.struct("doc", "n")).alias("hub"))
-    first = similar(members.join(hubs, "entry").where("doc != hub.doc").select(F.col("hub.doc").alias("a"), F.col("doc").alias("b"), F.col("hub.n").alias("na"), F.col("n").alias("nb")))
+    # The hub of an entry is the text with the fewest shingles before it.
+    side = lambda rows, s: rows.select("entry", F.col("doc").alias(s), F.col("n").alias(f"n{s}"), F.col("before").alias(f"before_{s}"), *([F.col("c").alias(f"c{s}")] if "c" in rows.columns else []))
+    hubs = members.groupBy("entry").agg(F.min(F.struct("before", "doc", "n")).alias("hub")).select("entry", "hub.*")
+    first = similar(side(hubs, "a").join(side(members, "b"), "entry").where(f"a != b and {possible}"))
     joined = components(first)
-    placed = members.join(joined, members["doc"] == joined["id"], "left").select("entry", "doc", "n", F.coalesce("component", "doc").alias("c"))
+    placed = members.join(joined, members["doc"] == joined["id"], "left").select("entry", "doc", "n", "before", F.coalesce("component", "doc").alias("c"))
     split = placed.groupBy("entry").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low != high").select("entry")
     open_ = saved(placed.join(split, "entry"), "open")
-    side = lambda s: open_.select("entry", F.col("doc").alias(s), F.col("n").alias(f"n{s}"), F.col("c").alias(f"c{s}"))
-    second = similar(side("a").join(side("b"), "entry").where(f"ca < cb and 100 * least(na, nb) >= {percent} * greatest(na, nb)"))
+    second = similar(side(open_, "a").join(side(open_, "b"), "entry").where(f"ca < cb and {possible}"))
     final = components(first.unionByName(second))
     of_set = groups.join(final, groups["doc"] == final["id"], "left").select("set_id", F.coalesce("component", "doc").alias("component"))
     return sets.join(of_set, "set_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
