@@ -17,6 +17,9 @@ TRANSLATABLE_LANGUAGES = ("zh", "nl", "en", "fr", "de", "hi", "it", "ja", "ko",
 # spaces. ``\z`` is used because Java's ``$`` also matches before a final LF.
 NUMERAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
+# A numeral whose digits are all zero: it is 0 whatever its exponent, which the decimal cast may refuse.
+ZERO_PATTERN = r"^ *[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)? *\z"
+
 REFERENCE = "REFERENCE"
 TEXT = "TEXT"
 
@@ -69,7 +72,7 @@ def is_numeral(text: Column | str, max_digits_type: str = "decimal(38,0)") -> Co
     digits and other forms the report counts as text. Null input gives false.
     """
     c = _col(text)
-    return F.coalesce(c.rlike(NUMERAL_PATTERN) & c.try_cast(max_digits_type).isNotNull(), F.lit(False))
+    return F.coalesce(c.rlike(NUMERAL_PATTERN) & (c.try_cast(max_digits_type).isNotNull() | c.rlike(ZERO_PATTERN)), F.lit(False))
 
 
 def classify_query(text: Column | str) -> Column:

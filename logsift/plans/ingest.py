@@ -121,14 +121,15 @@ def ingest_csv(
     database: str = DEFAULT_DATABASE,
     stage_root: str | None = None,
     schema: Sequence[tuple[str, str]] | None = None,
-    sample_rows: int | None = 100,
+    sample_rows: int | None = None,
     overrides: dict[str, str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Load CSV files into a table named after ``source``, replacing it.
 
     Steps: stage gzip copies (when ``stage_root`` is given), infer the schema
-    (unless given), classify every record, write loaded rows to table
-    ``<stem>`` and rejects to ``<stem>_rejects``. Rerunning on the same files
+    (unless given) from all records or the first ``sample_rows``, with the
+    types of ``overrides`` pinned by column name, classify every record,
+    write loaded rows to table ``<stem>`` and rejects to ``<stem>_rejects``. Rerunning on the same files
     replaces both tables with the same rows. Returns (table, rejects) as read
     back; the table has the schema's columns only.
     """
@@ -286,7 +287,7 @@ def run_replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_ingest_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = month_files(_landing(spark, tables_dir), RECORDS_ROOT)
-    table, _ = ingest_csv(files, RECORDS_ROOT, stage_root=f"{run_folder(spark, 'stage')}")
+    table, _ = ingest_csv(files, RECORDS_ROOT, stage_root=f"{run_folder(spark, 'stage')}", overrides=dict(RECORD_SCHEMA))
     return table
 
 

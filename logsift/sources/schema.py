@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.search import NUMERAL_PATTERN, is_numeral
+from logsift.functions.search import NUMERAL_PATTERN, ZERO_PATTERN, is_numeral
 
 SPARK_TYPES = {
     "NUMBER": "decimal(38,0)",
@@ -102,7 +102,7 @@ def convert(v: Column, kind: str) -> Column:
     NUMBER rounds to the nearest integer, halves away from zero.
     """
     if kind == "NUMBER":
-        return v.try_cast("decimal(38,0)")
+        return F.when(v.rlike(ZERO_PATTERN), F.lit(0).cast("decimal(38,0)")).otherwise(v.try_cast("decimal(38,0)"))
     if kind == "FLOAT":
         return v.try_cast("double")
     if kind == "BOOLEAN":
