@@ -299,18 +299,15 @@ def run_ingest_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stage_compressed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the record files twice and read the current stage back."""
-    from logsift.sinks.files import read_stage
+    from logsift.sinks.files import read_stage, staged_names
 
     files = month_files(_landing(spark, tables_dir), RECORDS_ROOT)
     root = run_folder(spark, "stage")
     stage_compressed(files, root)
     stage_compressed(files, root)
     staged = read_stage(spark, root)
-    names = files.select(
-        F.col("file_path").alias("FILE_PATH"),
-        F.concat(F.element_at(F.split("file_path", "/"), -1), F.lit(".gz")).alias("STAGED_NAME"),
-    )
-    return names.join(staged, "STAGED_NAME").select("FILE_PATH", "STAGED_NAME", "CONTENT")
+    name = F.element_at(F.split("STAGED_NAME", "/"), -1).alias("STAGED_NAME")
+    return staged_names(files).join(staged, "STAGED_NAME").select("FILE_PATH", name, "CONTENT")
 
 
 def run_schema_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> list
     return out
 
 
-def _open(uri: str):
+def open_uri(uri: str):
     """A pyarrow file system and path for a Hadoop path URI (local or remote)."""
     from urllib.parse import unquote, urlparse
 
@@ -56,7 +56,8 @@ def _open(uri: str):
     parsed = urlparse(uri)
     if parsed.scheme in ("", "file"):
         return pafs.LocalFileSystem(), unquote(parsed.path)
-    return pafs.FileSystem.from_uri(uri)
+    # Hadoop's names for object stores that pyarrow knows as s3.
+    return pafs.FileSystem.from_uri(re.sub(r"\As3[an]://", "s3://", uri))
 
 
 def _read_bytes(batches):
@@ -65,7 +66,7 @@ def _read_bytes(batches):
     for b in batches:
         contents = []
         for uri in b["path"]:
-            fs, path = _open(uri)
+            fs, path = open_uri(uri)
             with fs.open_input_stream(path, compression=None) as f:
                 contents.append(f.read())
         yield pd.DataFrame({"file_path": b["rel"], "modified_at": b["modified_at"], "content": contents})

@@ -4,8 +4,8 @@ The whole-file parser (``logsift.sources.csv``) cuts a file's records in the
 task that holds the file. This module parses one large file across many
 tasks instead, with the same rules and the same results:
 
-1. Spark's text source splits each file into blocks and reads lines (cut at
-   LF only) in parallel; each line is cleaned (NUL bytes removed, UTF-8
+1. Each file is split into byte ranges whose lines (cut at LF only) are read
+   in parallel; each line is cleaned (NUL bytes removed, UTF-8
    repaired) on its own, which gives the same text as cleaning the whole
    file, since LF is never part of a multi-byte character.
 2. Whether a line starts inside a quoted field depends on all lines before
@@ -24,28 +24,71 @@ are found from the parity of quote characters before each line.
 
 from __future__ import annotations
 
+import io
 import re
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.csvtext import DELIMITERS, repair_utf8, strip_nul
+from logsift.session import ship_package
+from logsift.sources.landing import CSV_NAME, list_files, open_uri
 
 KEYS = ("SOURCE_FILE", "BLOCK")
 
 
+# Lines handed to Spark at once.
+LINES_PER_BATCH = 50_000
+
+
+def _lines_from(file, start: int, end: int) -> Iterator[bytes]:
+    """The lines of an open file that begin at byte ``start`` or later and before ``end``."""
+    at = max(0, start - 1)
+    file.seek(at)
+    if start:
+        at += len(file.readline())
+    while at < end and (line := file.readline()):
+        at += len(line)
+        yield line.removesuffix(b"\n")
+
+
+def _read_ranges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for path, start, end in zip(frame["SOURCE_FILE"], frame["BLOCK"], frame["END"]):
+            fs, name = open_uri(path)
+            with io.BufferedReader(fs.open_input_file(name), 1 << 20) as file:
+                lines, first = [], 0
+                for line in _lines_from(file, start, end):
+                    lines.append(line)
+                    if len(lines) == LINES_PER_BATCH:
+                        yield _place(path, start, first, lines)
+                        lines, first = [], first + len(lines)
+                yield _place(path, start, first, lines)
+
+
+def _place(path: str, start: int, first: int, lines: list[bytes]) -> pd.DataFrame:
+    return pd.DataFrame({"SOURCE_FILE": path, "BLOCK": start, "POS": range(first, first + len(lines)), "value": lines})
+
+
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Cleaned lines of text files with their place: SOURCE_FILE, BLOCK, POS, LINE.
+    """Cleaned lines of CSV files with their place: SOURCE_FILE, BLOCK, POS, LINE.
 
-    Lines are cut at LF only. POS increases with the line's place within its
-    block, and blocks follow their byte offset, so (BLOCK, POS) is file order.
+    Takes files whose names end in .csv, in any case, below ``paths``. Names
+    starting with '_' count and a byte order mark stays; Spark's own text
+    source would hide the first and drop the second. Lines are cut at LF only.
+    POS is the line's place within its block, and blocks follow their byte
+    offset, so (BLOCK, POS) is file order.
     """
-    df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
-    return df.select(
-        F.col("_metadata.file_path").alias("SOURCE_FILE"),
-        F.col("_metadata.file_block_start").alias("BLOCK"),
-        F.monotonically_increasing_id().alias("POS"),
-        repair_utf8(strip_nul(F.col("value").cast("binary"))).alias("LINE"),
+    step = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    files = {f[0]: f[1] for p in ([paths] if isinstance(paths, str) else paths) for f in list_files(spark, p)}
+    sizes = spark.createDataFrame(list(files.items()), "SOURCE_FILE string, SIZE long").where(F.col("SOURCE_FILE").rlike(CSV_NAME) & (F.col("SIZE") > 0))
+    starts = sizes.select("SOURCE_FILE", F.explode(F.sequence(F.lit(0), F.col("SIZE") - 1, F.lit(step))).alias("BLOCK"))
+    ranges = starts.withColumn("END", F.col("BLOCK") + step).repartition(max(1, sum(-(-size // step) for size in files.values())))
+    ship_package(spark)
+    return ranges.mapInPandas(_read_ranges, "SOURCE_FILE string, BLOCK long, POS long, value binary").select(
+        "SOURCE_FILE", "BLOCK", "POS", repair_utf8(strip_nul(F.col("value"))).alias("LINE")
     )
 
 

@@ -6,13 +6,17 @@ parsed, cleaned and typed like the batch load; typed rows go to the table
 and rejected records to the quarantine, both partitioned by source file and
 written with a dynamic partition overwrite. A replayed micro-batch, or a
 file that lands again, therefore replaces that file's rows instead of
-adding them: every record is stored exactly once. The query checkpoint
+adding them: every record is stored exactly once. Each file of a batch also
+gets a row without a record number, which readers leave out, so that a file
+left with no rows (or no rejects) replaces its earlier ones as well. The query checkpoint
 keeps the progress across restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from logsift.plans.ingest import RECORD_SCHEMA, RECORDS_ROOT, classified_records, split_loaded
 from logsift.session import run_folder
 from logsift.sources.landing import month_files
@@ -22,9 +26,10 @@ LOADED_COLUMNS = ("SOURCE_FILE", "RECORD_NO") + tuple(n for n, _ in RECORD_SCHEM
 REJECT_COLUMNS = ("SOURCE_FILE", "RECORD_NO", "LINE", "REASON", "COLUMN_NAME")
 
 
-def _write_by_file(df: DataFrame, path: str) -> None:
+def _write_by_file(df: DataFrame, files: DataFrame, path: str) -> None:
     (
-        df.hint("rebalance", "SOURCE_FILE")
+        df.unionByName(files, allowMissingColumns=True)
+        .hint("rebalance", "SOURCE_FILE")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("SOURCE_FILE")
@@ -32,15 +37,25 @@ def _write_by_file(df: DataFrame, path: str) -> None:
     )
 
 
+def latest_versions(files: DataFrame) -> DataFrame:
+    """One row per file_path of ``files``, the one modified last."""
+    newest = files.groupBy("file_path").agg(F.max(F.struct("modified_at", "content")).alias("f"))
+    return newest.select("file_path", "f.modified_at", "f.content")
+
+
 def load_landed_batch(files: DataFrame, table: str, quarantine: str, root: str = RECORDS_ROOT) -> None:
-    """Load one batch of landed files: typed rows to ``table``, rejects to ``quarantine``."""
+    """Load one batch of landed files: typed rows to ``table``, rejects to ``quarantine``.
+
+    Of several versions of a file in the batch, the one modified last counts.
+    """
     spark = files.sparkSession
-    inputs = month_files(files, root)
+    inputs = latest_versions(month_files(files, root))
     staged = f"{run_folder(spark, 'landed-batch')}/classified"
     classified_records(inputs, RECORD_SCHEMA).write.mode("overwrite").parquet(staged)
     rows, rejects = split_loaded(spark.read.parquet(staged), RECORD_SCHEMA)
-    _write_by_file(rows, table)
-    _write_by_file(rejects, quarantine)
+    landed = month_files(files, root).select(F.col("file_path").alias("SOURCE_FILE")).distinct()
+    _write_by_file(rows, landed, table)
+    _write_by_file(rejects, landed, quarantine)
 
 
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
@@ -49,7 +64,7 @@ def read_loaded(spark: SparkSession, table: str) -> DataFrame:
             f"{n} {'decimal(38,0)' if t == 'NUMBER' else 'string'}" for n, t in RECORD_SCHEMA
         ])
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).select(*LOADED_COLUMNS)
+    return spark.read.parquet(table).where("RECORD_NO is not null").select(*LOADED_COLUMNS)
 
 
 def stream_ingest_landing(
@@ -70,5 +85,5 @@ def stream_ingest_landing(
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return spark.read.parquet(quarantine).select(*REJECT_COLUMNS)
+    return spark.read.parquet(quarantine).where("RECORD_NO is not null").select(*REJECT_COLUMNS)
 

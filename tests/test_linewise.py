@@ -44,8 +44,8 @@ def small_splits(spark):
 
 def test_landed_files_parse_like_whole_files(spark, odd_dir, small_splits):
     t = pq.read_table(os.path.join(odd_dir, "landing_files.parquet"), columns=["file_path", "content"])
-    files = {r["file_path"].replace("/", "__"): r["content"] for r in t.to_pylist()
-             if r["file_path"].lower().endswith(".csv") and not r["file_path"].rsplit("/", 1)[-1].startswith("_")}
+    files = {"_" + r["file_path"].replace("/", "__"): r["content"] for r in t.to_pylist()
+             if r["file_path"].lower().endswith(".csv")}
     folder = run_folder(spark, "linewise-files").removeprefix("file:")
     _write(folder, files)
     assert _got(spark, folder) == _expected(files)
