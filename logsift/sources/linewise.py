@@ -85,7 +85,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     files = {f[0]: f[1] for p in ([paths] if isinstance(paths, str) else paths) for f in list_files(spark, p)}
     sizes = spark.createDataFrame(list(files.items()), "SOURCE_FILE string, SIZE long").where(F.col("SOURCE_FILE").rlike(CSV_NAME) & (F.col("SIZE") > 0))
     starts = sizes.select("SOURCE_FILE", F.explode(F.sequence(F.lit(0), F.col("SIZE") - 1, F.lit(step))).alias("BLOCK"))
-    ranges = starts.withColumn("END", F.col("BLOCK") + step).repartition(max(1, sum(-(-size // step) for size in files.values())))
+    ranges = starts.withColumn("END", F.col("BLOCK") + step).repartition(max(spark.sparkContext.defaultParallelism, sum(files.values()) // step + 1))
     ship_package(spark)
     return ranges.mapInPandas(_read_ranges, "SOURCE_FILE string, BLOCK long, POS long, value binary").select(
         "SOURCE_FILE", "BLOCK", "POS", repair_utf8(strip_nul(F.col("value"))).alias("LINE")

@@ -1,5 +1,6 @@
 """Line-parallel parsing gives the same records as parsing each file whole."""
 
+import io
 import os
 
 import pyarrow.parquet as pq
@@ -86,3 +87,12 @@ alphabet = st.sampled_from(list('ab ,;"\r\n') + ["é", '""'])
 @given(st.lists(st.lists(alphabet, max_size=30).map("".join), min_size=1, max_size=3))
 def test_random_files_parse_like_whole_files(spark, texts):
     _check(spark, texts, 16)
+
+
+def test_byte_ranges_of_any_size_give_every_line_once():
+    for text in [*TRICKY, "\n\n", "one\n\nlonger line\nend"]:
+        data = text.encode()
+        want = data.removesuffix(b"\n").split(b"\n") if data else []
+        for step in range(1, len(data) + 2):
+            got = [line for at in range(0, len(data), step) for line in linewise._lines_from(io.BytesIO(data), at, at + step)]
+            assert got == want
