@@ -184,9 +184,18 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one(docs: DataFrame, **similarity) -> DataFrame:
-    """One row of ``docs`` per group of linked documents, the one with the smallest doc_id, with all its columns."""
-    groups = link_documents(docs, **similarity).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(groups, F.col("doc_id").cast("long") == F.col("_kept"), "left_semi")
+    """One row of ``docs`` per group of linked documents, with all its columns.
+
+    It is the one with the smallest doc_id; rows without a doc_id come last.
+    Repeated rows count as linked documents, so one of them stays.
+    """
+    # Rows are told apart by a number of their own, as doc_ids may repeat or be missing; written, it stays the same.
+    rows = saved(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), F.monotonically_increasing_id().alias("uid")), "documents")
+    groups = link_documents(rows.select(F.col("uid").alias("doc_id"), "document.text"), **similarity).select(F.col("doc_id").alias("uid"), "component_id")
+    doc_id = F.col("document.doc_id").cast("long")
+    first = F.min(F.struct(F.col("missing"), F.col("doc_id"), F.col("uid"))).alias("first")
+    kept = rows.select("uid", doc_id.alias("doc_id"), doc_id.isNull().alias("missing")).join(groups, "uid").groupBy("component_id").agg(first).select("first.uid")
+    return rows.join(kept, "uid", "left_semi").select("document.*")
 
 
 def run_link_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from logsift.llm import decontamination, jaccard, packing, quality, repair, repeats, sharding, token_counts, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long"
@@ -131,6 +132,18 @@ def test_links_equal_all_pairs(docs, rows, empty):
     assert jaccard.link_documents(empty).count() == 0
 
 
+def test_repeated_rows_and_missing_ids_pass_the_stages_once(spark, tmp_path):
+    draw = random.Random(8)  # invented texts
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(4)]
+    ids = [(1, 0), (1, 0), (1, 0), (None, 1), (None, 2), (None, 2), (7, 3), (None, 3), (5, 3)]
+    docs = spark.createDataFrame([(k, texts[t], "en", "s", 1) for k, t in ids], SCHEMA).repartition(3)
+    spark.createDataFrame([(1, "nothing of this is anywhere in them")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted((texts.index(r.text), r.doc_id) for r in docs.collect()) == [(0, 1), (1, None), (2, None), (3, 5)]
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == 4
+
+
 @pytest.mark.parametrize("hot", [repeats.HOT, 2])
 def test_repeated_strings(docs, rows, hot, monkeypatch):
     monkeypatch.setattr(repeats.find_repeats, "__defaults__", (hot,))
