@@ -187,6 +187,23 @@ def test_url_rules(spark):
     assert found[4][1:] == ("org/fr/", "allow") and found[8][1] == "net/" and [found[k][1] for k in (3, 5, 6, 7, 9)] == [None] * 5 and found[6][0] == found[7][0] == ""
 
 
+def judged_urls(spark, urls, bad=()):
+    """Verdicts per url; ``bad`` has a label for each of the first urls."""
+    labels = spark.createDataFrame(list(enumerate(bad)), "page_id long, bad int") if bad else None
+    found = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), labels=labels).collect()
+    return {urls[r.page_id]: (r.verdict, r.template) for r in found}
+
+
+def test_urls_are_judged_by_labels_of_their_own_branches(spark):
+    # Many blocked urls of one host and one blocked part of a domain say nothing about the rest.
+    found = judged_urls(spark, [f"http://hot.net/{k}" for k in range(300)] + [f"http://a.example.com/de/{k}" for k in range(50)] + ["http://clean.info/a/1", "http://a.example.com/en/1"])
+    assert found["http://clean.info/a/1"] == ("allow", None) and found["http://a.example.com/en/1"] == ("allow", "example.com")
+    # Labels reach unlabelled parts of a host, and other hosts of its domain.
+    pages = [f"http://{h}/p/{k}" for h in ("x.bad.info", "y.bad.info", "good.info", "z.good.info") for k in range(40)]
+    found = judged_urls(spark, [*pages, "http://x.bad.info/q/1", "http://new.bad.info/", "http://good.info/q/1"], [int("bad" in p) for p in pages])
+    assert [found[u][0] for u in ("http://x.bad.info/q/1", "http://new.bad.info/", "http://good.info/q/1")] == ["block", "block", "allow"]
+
+
 def test_toxicity_on_held_out_documents(spark, sf_small):
     root = os.path.join(os.path.dirname(sf_small), "sf0.01")
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
