@@ -204,6 +204,13 @@ def test_urls_are_judged_by_labels_of_their_own_branches(spark):
     assert [found[u][0] for u in ("http://x.bad.info/q/1", "http://new.bad.info/", "http://good.info/q/1")] == ["block", "block", "allow"]
 
 
+def test_deep_path_segments_tell_urls_apart(spark):
+    pages = [f"http://a.info/en/news/{kind}/x/{k}" for kind in ("ads", "story") for k in range(40)]
+    found = judged_urls(spark, [*pages, "http://a.info/en/news/ads/y/1", "http://a.info/en/news/story/y/1"], [int("ads" in p) for p in pages])
+    assert found["http://a.info/en/news/ads/y/1"] == ("block", "a.info/en/news/ads")
+    assert found["http://a.info/en/news/story/y/1"] == ("allow", "a.info/en/news/story")
+
+
 def test_toxicity_on_held_out_documents(spark, sf_small):
     root = os.path.join(os.path.dirname(sf_small), "sf0.01")
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
