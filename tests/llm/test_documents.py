@@ -171,6 +171,19 @@ def test_shards_are_even_and_gapless(docs, rows, empty):
     assert sharding.balanced_shards(empty).count() == 0
 
 
+def test_copies_share_a_shard_if_they_fit(spark):
+    sizes = [900, 450, 400, 300, *[7] * 30, *[2] * 200]  # 4,000 documents, 500 a shard
+    texts = [f"copy {k}" for k, n in enumerate(sizes) for _ in range(n)]
+    texts += [f"single {k}" for k in range(4000 - len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found, held = sharding.balanced_shards(docs, 8).collect(), defaultdict(Counter)
+    for r in found:
+        held[texts[r.doc_id]][r.shard] += 1
+    assert set(Counter(r.shard for r in found).values()) == {500}
+    assert all(len(held[f"copy {k}"]) == 1 for k in range(1, len(sizes)))
+    assert max(held["copy 0"].values()) > 450
+
+
 def test_benchmark_items_are_found(spark, docs, rows):
     item = " ".join(rows[4][1].split()[:30])
     items = spark.createDataFrame([(1, item), (2, "nothing of this is anywhere in them"), (3, None), (4, "")], "item_id long, text string")
