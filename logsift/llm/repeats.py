@@ -4,20 +4,23 @@ Suffixes are sorted by the difference-cover method, spread over the cluster:
 
 1. Every window of ``length`` bytes has an anchor, the short string in it with
    the smallest hash. Equal windows have equal anchors, so neighbouring windows
-   with one anchor form a segment, and segments whose anchor occurs once in the
-   corpus hold no repeats. The others are dealt out by anchor.
-2. A task sorts the suffixes of its segments: it names the triples at two of
-   three places in sorted order, recurses on the names until they tell strings of
+   with one anchor form a segment. Segments are known by the hash of their bytes:
+   those that occur more than once repeat each other as a whole, and no text is
+   moved for them. Of the others, those whose anchor occurs once hold no repeats.
+2. One copy of each different segment that shares its anchor with others is dealt
+   out by anchor. A task sorts their suffixes: it names the triples at two of three
+   places in sorted order, recurses on the names until they tell strings of
    ``length`` bytes apart, and merges the remaining suffixes in.
 3. Neighbours in that order with equal first ``length`` bytes are repeats.
 
-An anchor that very many segments share is not given to one task; its windows
-are counted one by one by their 128-bit hashes instead.
+An anchor that very many different segments share, such as one in a frequent line, is
+not given to one task. Its windows are taken in bundles of neighbours instead, which
+are known by the bytes that the windows of a bundle have in common. Only where these
+occur more than once are single windows compared, by their hashes.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +35,8 @@ from logsift.session import read_table, ship_package
 
 GRAM = 32  # bytes in an anchor
 BATCH = 1 << 19  # bytes of segments sorted at once
-HOT = 2_000  # segments of one anchor that a task may get; more are counted window by window
+HOT = 2_000  # different segments of one anchor that a task may get; more are counted in bundles of windows
+BUNDLE = 8  # neighbouring windows of such an anchor that are counted together
 
 
 def suffix_ranks(s: np.ndarray, depth: int) -> np.ndarray:
@@ -68,13 +72,14 @@ def suffix_ranks(s: np.ndarray, depth: int) -> np.ndarray:
     return out
 
 
-def segments(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first window and number of windows of each segment of the texts in ``data``."""
+def segments(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Each segment of the texts in ``data``: hashes of its anchor and of all its bytes, first window, number of windows, place of the anchor."""
     size = len(data) - length + 1
     if size <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3
     places = np.arange(len(data) - GRAM + 1)
-    grams = span_hashes(rolling(data), places, places + GRAM)
+    sums = rolling(data)
+    grams = span_hashes(sums, places, places + GRAM)
     low = grams & np.uint64(0xFFFFFFFF00000000) | places.astype(np.uint64)
     span, wide = 1, length - GRAM + 1
     while 2 * span <= wide:  # smallest of 2, 4, 8 ... neighbours
@@ -87,7 +92,23 @@ def segments(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     change[1:] = (least[1:] != least[:-1]) | (text[1:size] != text[: size - 1]) | ~inside[:-1]
     first = np.flatnonzero(change & inside)
     stop = np.append(np.flatnonzero(change | ~inside), size)
-    return grams[least[first]], first, stop[np.searchsorted(stop, first, "right")] - first
+    n = stop[np.searchsorted(stop, first, "right")] - first
+    return grams[least[first]], span_hashes(sums, first, first + n - 1 + length), first, n, least[first]
+
+
+def bundles(text: bytes, start: int, n: int, place: int, length: int) -> Iterator[tuple[int, int, list[int]]]:
+    """Windows ``start`` to ``start + n`` of ``text`` in bundles: hash of the bytes they share, first window, hashes of the windows.
+
+    Bundles are laid out from the anchor at ``place``, so equal windows lie in bundles with equal shared bytes.
+    """
+    base = max(0, place + GRAM - length)
+    sums = rolling(np.frombuffer(text[base : place + length], np.uint8))
+    of = lambda a, b: span_hashes(sums, np.atleast_1d(a) - base, np.atleast_1d(b) - base).view(np.int64).tolist()
+    for back in range((place - start - n + 1) // BUNDLE, (place - start) // BUNDLE + 1):
+        high = place - back * BUNDLE
+        first, last = max(start, high - BUNDLE + 1), min(start + n - 1, high)
+        windows = np.arange(first, last + 1)
+        yield of(high, high - BUNDLE + 1 + length)[0] + back & 0x7FFFFFFFFFFFFFFF, first, of(windows, windows + length)
 
 
 def repeated_windows(texts: list[bytes], anchors: np.ndarray, length: int) -> list[np.ndarray]:
@@ -121,14 +142,15 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find_repeats(rows: DataFrame, length: int, hot: int = HOT) -> DataFrame:
-    """Runs of windows of ``rows`` (key, text) that also start elsewhere: key, start, n."""
+    """Runs of windows of ``rows`` (key, a number of each row's own, and text) that also start elsewhere: key, start, n."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, at = text_bytes(batch.column("text"))
-            anchor, first, n = segments(data, at, length)
+            anchor, same, first, n, place = segments(data, at, length)
             text = np.searchsorted(at, first, "right") - 1
-            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), pa.array(anchor.view(np.int64)), pa.array(first - at[text], pa.int32()), pa.array(n, pa.int32())], ["key", "anchor", "start", "n"])
+            numbers = [pa.array(x, pa.int32()) for x in (first - at[text], n, place - at[text])]
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(text)), *(pa.array(x.view(np.int64)) for x in (anchor, same)), *numbers], ["key", "anchor", "same", "start", "n", "place"])
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -136,12 +158,11 @@ def find_repeats(rows: DataFrame, length: int, hot: int = HOT) -> DataFrame:
             for key, text, parts in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "parts"))):
                 text = text.encode()
                 for p in parts:
-                    body = text[p["start"] : p["start"] + p["n"] - 1 + length]
-                    if not p["hot"]:
-                        out.append((key, p["anchor"], None, p["start"], body))
+                    if p["hot"]:
+                        out += [(key, p["anchor"], p["once"], first, None, shared, windows) for shared, first, windows in bundles(text, p["start"], p["n"], p["place"], length)]
                     else:
-                        out += [(key, int.from_bytes(h[:8], "little", signed=True), int.from_bytes(h[8:], "little", signed=True), p["start"] + k, None) for k in range(p["n"]) for h in [hashlib.blake2b(body[k : k + length], digest_size=16).digest()]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)] if out else [pa.array([], t) for t in kinds], ["key", "anchor", "more", "start", "body"])
+                        out.append((key, p["anchor"], p["once"], p["start"], text[p["start"] : p["start"] + p["n"] - 1 + length], None, None))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)] if out else [pa.array([], t) for t in kinds], ["key", "anchor", "once", "start", "body", "shared", "windows"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -149,7 +170,8 @@ def find_repeats(rows: DataFrame, length: int, hot: int = HOT) -> DataFrame:
         def judged() -> pa.RecordBatch:
             table = pa.Table.from_batches(held)
             found = [runs(f) for f in repeated_windows(table["body"].to_pylist(), table["anchor"].to_numpy().view(np.uint64), length)]
-            many = np.array([len(a) for a, _ in found])
+            many = np.array([len(a) for a, _ in found]) * table["once"].to_numpy()
+            found = [f for f, m in zip(found, many.tolist()) if m] or [(np.zeros(0, np.int64),) * 2]
             begin = np.repeat(table["start"].to_numpy(), many) + np.concatenate([a for a, _ in found])
             return pa.RecordBatch.from_arrays([pa.array(np.repeat(table["key"].to_numpy(), many)), pa.array(begin, pa.int32()), pa.array(np.concatenate([n for _, n in found]), pa.int32())], ["key", "start", "n"])
 
@@ -168,15 +190,24 @@ def find_repeats(rows: DataFrame, length: int, hot: int = HOT) -> DataFrame:
         if size:
             yield judged()
 
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-    all_parts = rows.where(F.octet_length("text") >= length).mapInArrow(cut, "key long, anchor long, start int, n int")
-    shared = all_parts.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    wanted = all_parts.join(shared, "anchor").groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "n", (F.col("times") > hot).alias("hot"))).alias("parts"))
-    cut_out = saved(rows.join(wanted, "key").select("key", "text", "parts").mapInArrow(bodies, "key long, anchor long, more long, start int, body binary"), "repeats")
-    sorted_out = cut_out.where("body is not null").repartition("anchor").sortWithinPartitions("anchor").select("key", "anchor", "start", "body").mapInArrow(compare, "key long, start int, n int")
-    single = cut_out.where("body is null")
-    counted = single.groupBy("anchor", "more").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    return sorted_out.unionByName(single.join(counted, ["anchor", "more"]).select("key", "start", F.lit(1).alias("n")))
+    kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
+    all_parts = rows.where(F.octet_length("text") >= length).mapInArrow(cut, "key long, anchor long, same long, start int, n int, place int")
+    groups = all_parts.groupBy("anchor", "same").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "start", "n", "place")).alias("first"))
+    whole = all_parts.join(groups.where("times > 1").select("anchor", "same"), ["anchor", "same"]).select("key", "start", "n")
+
+    # One copy of each segment that others resemble.
+    different = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("segments")).where("segments > 1")
+    part = F.struct("anchor", "first.start", "first.n", "first.place", (F.col("times") == 1).alias("once"), (F.col("segments") > hot).alias("hot"))
+    wanted = groups.join(different, "anchor").groupBy("first.key").agg(F.collect_list(part).alias("parts"))
+    cut_out = saved(rows.join(wanted, "key").select("key", "text", "parts").mapInArrow(bodies, "key long, anchor long, once boolean, start int, body binary, shared long, windows array<long>"), "repeats")
+    sorted_out = cut_out.where("body is not null").repartition("anchor").sortWithinPartitions("anchor").select("key", "anchor", "once", "start", "body").mapInArrow(compare, "key long, start int, n int")
+
+    bundled = cut_out.where("body is null")
+    often = bundled.groupBy("anchor", "shared").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor", "shared")
+    single = bundled.join(often, ["anchor", "shared"]).select("key", "shared", "once", "start", F.posexplode("windows").alias("at", "window"))
+    counted = single.groupBy("shared", "window").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("shared", "window")
+    by_hash = single.where("once").join(counted, ["shared", "window"]).select("key", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("n"))
+    return whole.unionByName(sorted_out).unionByName(by_hash)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -189,7 +220,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     lose nothing. Repeated rows repeat each other.
     """
     others = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in others if c != "text")).alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("key"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in others if c != "text")).alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.monotonically_increasing_id().alias("key"))
+    rows = saved(rows, "repeats")
     ship_package(docs.sparkSession)
     found = find_repeats(rows.select("key", "text"), length).groupBy("key").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
 
@@ -226,9 +258,11 @@ def run_remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with the remaining text in place of each text; documents of which nothing is left go.
 
-    Characters that a removed string cuts in two go with it. A column n_chars, if there is one, follows the new text.
+    Characters that a removed string cuts in two go with it, and a null text becomes an empty one. A column n_chars, if there is one, follows the new text.
     """
-    cut = "�"
+    cut, others = "�", [c for c in docs.columns if c != "text"]
+    left = remove_repeats(docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("doc"), "text"), length)
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit(cut), F.lit("")))
-    left = remove_repeats(docs, length).withColumn("text", text).where("n_removed = 0 or length(text) > 0")
-    return (left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left).select(*(f"`{c}`" for c in docs.columns))
+    left = left.select("doc", "n_removed", text.alias("text")).where("n_removed = 0 or length(text) > 0")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in others else None}
+    return left.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))

@@ -158,6 +158,20 @@ def test_repeated_strings(docs, rows, hot, monkeypatch):
         assert (hashlib.md5(r.kept).digest(), r.n_removed, r.n_spans) == (hashlib.md5(left).digest(), sum(covered), len([x for x in bytes(covered).split(b"\0") if x]))
 
 
+def test_repeated_rows_and_clashing_columns(spark):
+    # Made-up rows: one text three times under one id, a frequent line of 150 bytes in different texts, and columns named like results.
+    draw = random.Random(8)
+    word = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    long, line = word(900), word(150)
+    texts = [long] * 3 + [f"{word(300)}{line}{word(300)}" for _ in range(30)] + [None, "x"]
+    table = spark.createDataFrame([(1, t, 7, 8, 9, 10, True) for t in texts], "doc_id long, text string, n_bytes int, n_removed int, kept int, n_chars int, once boolean")
+    assert Counter(r.n_removed for r in repeats.remove_repeats(table.select("doc_id", "text")).collect()) == {900: 3, 0: 32}
+    left = repeats.drop_repeats(table)
+    assert left.columns == table.columns
+    assert {(r.doc_id, r.n_bytes, r.n_removed, r.kept, r.once) for r in left.collect()} == {(1, 7, 8, 9, True)}
+    assert Counter(r.n_chars for r in left.collect()) == {750: 30, 0: 1, 1: 1}
+
+
 def test_shards_are_even_and_gapless(docs, rows, empty):
     found = sharding.balanced_shards(docs, 5).collect()
     slots = defaultdict(list)
