@@ -14,9 +14,9 @@ Suffixes are sorted by the difference-cover method, spread over the cluster:
 3. Neighbours in that order with equal first ``length`` bytes are repeats.
 
 An anchor that very many different segments share, such as one in a frequent line, is
-not given to one task. Its windows are taken in bundles of neighbours instead, which
-are known by the bytes that the windows of a bundle have in common. Only where these
-occur more than once are single windows compared, by their hashes.
+not given to one task. Its windows are taken in bundles of neighbours instead, which are
+treated like segments: equal ones repeat each other, and only where different ones share
+the bytes that all their windows have in common are single windows compared, by hash.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from logsift.llm.saved import saved
 from logsift.llm.spans import offsets, ragged, rolling, slices, span_hashes, text_bytes
 from logsift.session import read_table, ship_package
 
-GRAM = 32  # bytes in an anchor
+GRAM = 64  # bytes in an anchor
 BATCH = 1 << 19  # bytes of segments sorted at once
 HOT = 2_000  # different segments of one anchor that a task may get; more are counted in bundles of windows
 BUNDLE = 8  # neighbouring windows of such an anchor that are counted together
@@ -192,22 +192,27 @@ def find_repeats(rows: DataFrame, length: int, hot: int = HOT) -> DataFrame:
 
     kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
     all_parts = rows.where(F.octet_length("text") >= length).mapInArrow(cut, "key long, anchor long, same long, start int, n int, place int")
-    groups = all_parts.groupBy("anchor", "same").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "start", "n", "place")).alias("first"))
+    place = [F.first(c).alias(c) for c in ("key", "start", "n", "place")]
+    groups = saved(all_parts.groupBy("anchor", "same").agg(F.count(F.lit(1)).alias("times"), *place), "repeats")
     whole = all_parts.join(groups.where("times > 1").select("anchor", "same"), ["anchor", "same"]).select("key", "start", "n")
 
     # One copy of each segment that others resemble.
     different = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("segments")).where("segments > 1")
-    part = F.struct("anchor", "first.start", "first.n", "first.place", (F.col("times") == 1).alias("once"), (F.col("segments") > hot).alias("hot"))
-    wanted = groups.join(different, "anchor").groupBy("first.key").agg(F.collect_list(part).alias("parts"))
+    part = F.struct("anchor", "start", "n", "place", (F.col("times") == 1).alias("once"), (F.col("segments") > hot).alias("hot"))
+    wanted = groups.join(different, "anchor").groupBy("key").agg(F.collect_list(part).alias("parts"))
     cut_out = saved(rows.join(wanted, "key").select("key", "text", "parts").mapInArrow(bodies, "key long, anchor long, once boolean, start int, body binary, shared long, windows array<long>"), "repeats")
     sorted_out = cut_out.where("body is not null").repartition("anchor").sortWithinPartitions("anchor").select("key", "anchor", "once", "start", "body").mapInArrow(compare, "key long, start int, n int")
 
-    bundled = cut_out.where("body is null")
-    often = bundled.groupBy("anchor", "shared").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor", "shared")
-    single = bundled.join(often, ["anchor", "shared"]).select("key", "shared", "once", "start", F.posexplode("windows").alias("at", "window"))
+    # The same for bundles of windows: equal ones as a whole, then the windows of one copy of each.
+    bundled = cut_out.where("body is null").withColumn("same", F.xxhash64("windows"))
+    bundle = ["anchor", "shared", "same"]
+    copies = saved(bundled.groupBy(*bundle).agg(F.count(F.lit(1)).alias("times"), *(F.first(c).alias(c) for c in ("key", "start", "once", "windows"))), "repeats")
+    equal = bundled.where("once").join(copies.where("times > 1").select(*bundle), bundle).select("key", "start", F.size("windows").alias("n"))
+    alike = copies.groupBy("anchor", "shared").agg(F.count(F.lit(1)).alias("bundles")).where("bundles > 1").select("anchor", "shared")
+    single = copies.join(alike, ["anchor", "shared"]).select("key", "shared", (F.col("once") & (F.col("times") == 1)).alias("once"), "start", F.posexplode("windows").alias("at", "window"))
     counted = single.groupBy("shared", "window").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("shared", "window")
     by_hash = single.where("once").join(counted, ["shared", "window"]).select("key", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("n"))
-    return whole.unionByName(sorted_out).unionByName(by_hash)
+    return whole.unionByName(sorted_out).unionByName(equal).unionByName(by_hash)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
