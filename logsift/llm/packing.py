@@ -48,7 +48,7 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
         change[by_gap[size:] == 0] = np.iinfo(np.int64).max
         change[0] -= by_gap[size] > 0  # a gap that is filled is no longer counted
         gap = size + int(change.argmin())
-        if by_gap[gap] and not (gap < capacity and by_gap[capacity - size] < change[gap - size]):
+        if by_gap[gap]:  # a new sequence is opened only where no open one has room
             chosen = bins[gap].pop()
             by_gap[gap] -= 1
         else:

@@ -27,8 +27,8 @@ from logsift.session import read_table, ship_package
 
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Measure: the least limit it can get, so that uniform sources don't reject small differences.
-MEASURES = {"symbol_share": 0.02, "dup_line_share": 0.5, "word_length": 12.0}
+# Measure: how far its limit lies from the third quartile at least, so that uniform sources don't reject small differences.
+MEASURES = {"symbol_share": 0.02, "dup_line_share": 0.5, "word_length": 1.5}
 # A language and source with fewer documents uses the limits of its language, or of all documents.
 LEAST_DOCUMENTS = 100
 
@@ -97,7 +97,7 @@ def with_limits(counts: DataFrame, corpus: DataFrame, fence: float) -> DataFrame
     """``counts`` with the limit of each measure for its language and source, learned from ``corpus``."""
     # Each task sketches all its documents with words; merged sketches give the quartiles of every group.
     quartiles = [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.75)), 1000).alias(m) for m in MEASURES]
-    limit = lambda m: F.greatest(F.lit(MEASURES[m]), F.col(m)[1] + fence * (F.col(m)[1] - F.col(m)[0]))
+    limit = lambda m: F.col(m)[1] + F.greatest(F.lit(MEASURES[m]), fence * (F.col(m)[1] - F.col(m)[0]))
     groups = corpus.where("n_words > 0").rollup("lang", "source").agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("level"), *quartiles).select("level", "lang", "source", "n", *(limit(m).alias(m) for m in MEASURES))
     large = groups.where(F.col("n") >= LEAST_DOCUMENTS)
     own = large.where("level = 0").select(F.col("lang").alias("own_lang"), F.col("source").alias("own_source"), *(F.col(m).alias(f"own_{m}") for m in MEASURES))
@@ -114,7 +114,7 @@ def judge(docs: DataFrame, fence: float = 3.0, least_words: int = 50, most_repea
     than ``least_words`` words, or over ``most_repeated_percent`` of them in
     repeated 3-word windows) and kept. A document is kept if it passes those
     rules and no measure lies over its limit: the third quartile plus ``fence``
-    times the distance between the quartiles, for its language and source. Null
+    times the distance between the quartiles (at least that in ``MEASURES``), for its language and source. Null
     languages and sources form groups of their own. Null and empty texts fail.
     ``row`` may name one more column to return.
     """

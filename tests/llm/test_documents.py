@@ -115,6 +115,16 @@ def test_quality_counts(docs, rows, empty):
     assert quality.filter_quality(docs).columns == docs.columns
 
 
+def test_quality_limits_follow_the_source(spark):
+    # Invented sources: one of short words, one of long words and many symbols. Each gets one document of the other's kind.
+    draw = random.Random(9)
+    short = lambda: " ".join("".join(draw.choices("abcdefghij", k=draw.randint(2, 6))) for _ in range(60))
+    long = lambda: " ".join("".join(draw.choices("abcdefghij", k=draw.randint(8, 12))) + draw.choice(["", "&"]) for _ in range(60))
+    texts = [("plain", short()) for _ in range(150)] + [("code", long()) for _ in range(150)] + [("plain", long()), ("code", short())]
+    table = spark.createDataFrame([(k, t, "en", s) for k, (s, t) in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.judge(table).collect() if not r.kept} == {300}
+
+
 def test_links_equal_all_pairs(docs, rows, empty):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
@@ -172,6 +182,15 @@ def test_repeated_rows_and_clashing_columns(spark):
     assert Counter(r.n_chars for r in left.collect()) == {750: 30, 0: 1, 1: 1}
 
 
+def test_packing_wastes_little_room():
+    lengths = np.random.default_rng(4).integers(1, 4097, 20_000)
+    bins, at = packing.sum_of_squares(lengths, 4096)
+    filled = np.bincount(bins, lengths)
+    assert filled.max() <= 4096 and len(filled) <= 1.005 * lengths.sum() / 4096
+    order = np.lexsort((at, bins))
+    assert (at[order][1:] == np.where(np.diff(bins[order]) == 0, (at + lengths)[order][:-1], 0)).all()
+
+
 def test_shards_are_even_and_gapless(docs, rows, empty):
     found = sharding.balanced_shards(docs, 5).collect()
     slots = defaultdict(list)
