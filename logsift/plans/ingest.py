@@ -16,9 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.functions.csvtext import split_tokens
 from logsift.sinks.files import stage_compressed
 from logsift.sinks.tables import replace_table
 from logsift.sources import csv as csvsrc
+from logsift.sources import linewise
 from logsift.sources.landing import csv_files, files_in_folder, month_files
 from logsift.sources.schema import (
     classify_records,
@@ -26,7 +28,7 @@ from logsift.sources.schema import (
     infer_types_per_group,
     typed_columns,
 )
-from logsift.session import DEFAULT_DATABASE, read_input, run_folder
+from logsift.session import DEFAULT_DATABASE, read_input, read_table, run_folder
 
 # The search-log table: six strings, then the two counts.
 RECORD_SCHEMA = (
@@ -147,6 +149,30 @@ def ingest_csv(
     return table, rejected
 
 
+def ingest_large_csv(
+    records: DataFrame,
+    name: str,
+    schema: Sequence[tuple[str, str]] = RECORD_SCHEMA,
+    database: str = DEFAULT_DATABASE,
+) -> tuple[DataFrame, DataFrame]:
+    """Load CSV files of any size into table ``name``, replacing it.
+
+    ``records`` come from the line-parallel parser (``linewise.read_records`` for
+    files on disk, ``linewise.block_records`` for files stored as blocks), so no
+    task ever holds a whole file. Records are trimmed, bound by position and
+    converted as in ``ingest_csv``; those that cannot load go to ``<name>_rejects``
+    with file, record number and reason. Returns (table, rejects) as read back; the
+    table keeps each row's SOURCE_FILE and RECORD_NO.
+    """
+    spark = records.sparkSession
+    tokens = records.where(F.col("RECORD_NO") > 0).select("SOURCE_FILE", "RECORD_NO", "DELIMITER", split_tokens(F.col("BODY"), F.col("DELIMITER")).alias("TOKENS"))
+    fields = tokens.select("SOURCE_FILE", "RECORD_NO", csvsrc.load_values().alias("FIELDS"), csvsrc.prepared_line().alias("LINE"))
+    run = run_folder(spark, f"ingest-{name}")
+    classify_records(fields, schema).write.parquet(f"{run}/classified")
+    rows, rejects = split_loaded(spark.read.parquet(f"{run}/classified"), schema)
+    return replace_table(rows, name, database), replace_table(rejects, f"{name}_rejects", database)
+
+
 def reconcile(files: DataFrame, classified: DataFrame) -> DataFrame:
     """Per input file: RECORDS read, LOADED and REJECTED (a header-only file has zeros)."""
     per_file = classified.groupBy("SOURCE_FILE").agg(
@@ -291,6 +317,13 @@ def run_ingest_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def run_ingest_large_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the exports stored as blocks into table ``large_records``."""
+    blocks = read_table(spark, tables_dir, "export_blocks")
+    table, _ = ingest_large_csv(linewise.block_records(blocks, run_folder(spark, "large-csv")), "large_records")
+    return table
+
+
 def run_ingest_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = _landing(spark, tables_dir).where(F.col("file_path") == COUNTRIES_FILE)
     table, _ = ingest_csv(files, COUNTRIES_FILE, schema=COUNTRY_SCHEMA)

@@ -20,6 +20,10 @@ tasks instead, with the same rules and the same results:
 
 Delimiter detection works the same way: the double-quoted spans it ignores
 are found from the parity of quote characters before each line.
+
+Large files may also arrive as table rows, each holding a block of a file's
+bytes (``block_records``). Blocks may end anywhere; only the pieces of lines at
+their edges are shuffled, to be put together again.
 """
 
 from __future__ import annotations
@@ -29,10 +33,12 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.csvtext import DELIMITERS, repair_utf8, strip_nul
+from logsift.operators.joins import BROADCAST_ROW_LIMIT, join_lookup
 from logsift.session import ship_package
 from logsift.sources.landing import CSV_NAME, list_files, open_uri
 
@@ -56,39 +62,119 @@ def _lines_from(file, start: int, end: int) -> Iterator[bytes]:
 
 def _read_ranges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        for path, start, end in zip(frame["SOURCE_FILE"], frame["BLOCK"], frame["END"]):
+        for path, start, end, size in zip(frame["SOURCE_FILE"], frame["BLOCK"], frame["END"], frame["SIZE"]):
             fs, name = open_uri(path)
             with io.BufferedReader(fs.open_input_file(name), 1 << 20) as file:
                 lines, first = [], 0
                 for line in _lines_from(file, start, end):
-                    lines.append(line)
                     if len(lines) == LINES_PER_BATCH:
                         yield _place(path, start, first, lines)
                         lines, first = [], first + len(lines)
-                yield _place(path, start, first, lines)
+                    lines.append(line)
+                batch = _place(path, start, first, lines)
+                if lines and file.tell() == size:
+                    file.seek(size - 1)
+                    batch.loc[batch.index[-1], ["LAST", "NO_LF"]] = True, file.read(1) != b"\n"
+                yield batch
 
 
 def _place(path: str, start: int, first: int, lines: list[bytes]) -> pd.DataFrame:
-    return pd.DataFrame({"SOURCE_FILE": path, "BLOCK": start, "POS": range(first, first + len(lines)), "value": lines})
+    return pd.DataFrame({"SOURCE_FILE": path, "BLOCK": start, "POS": range(first, first + len(lines)), "value": lines, "LAST": False, "NO_LF": False})
+
+
+def _cleaned(line: Column) -> Column:
+    return repair_utf8(strip_nul(line)).alias("LINE")
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Cleaned lines of CSV files with their place: SOURCE_FILE, BLOCK, POS, LINE.
+    """Cleaned lines of CSV files with their place: SOURCE_FILE, BLOCK, POS, LINE, LAST, NO_LF.
 
     Takes files whose names end in .csv, in any case, below ``paths``. Names
     starting with '_' count and a byte order mark stays; Spark's own text
     source would hide the first and drop the second. Lines are cut at LF only.
     POS is the line's place within its block, and blocks follow their byte
-    offset, so (BLOCK, POS) is file order.
+    offset, so (BLOCK, POS) is file order. LAST marks a file's last line, and
+    NO_LF one that no LF ends.
     """
     step = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
     files = {f[0]: f[1] for p in ([paths] if isinstance(paths, str) else paths) for f in list_files(spark, p)}
     sizes = spark.createDataFrame(list(files.items()), "SOURCE_FILE string, SIZE long").where(F.col("SOURCE_FILE").rlike(CSV_NAME) & (F.col("SIZE") > 0))
-    starts = sizes.select("SOURCE_FILE", F.explode(F.sequence(F.lit(0), F.col("SIZE") - 1, F.lit(step))).alias("BLOCK"))
+    starts = sizes.select("SOURCE_FILE", "SIZE", F.explode(F.sequence(F.lit(0), F.col("SIZE") - 1, F.lit(step))).alias("BLOCK"))
     ranges = starts.withColumn("END", F.col("BLOCK") + step).repartition(max(spark.sparkContext.defaultParallelism, sum(files.values()) // step + 1))
     ship_package(spark)
-    return ranges.mapInPandas(_read_ranges, "SOURCE_FILE string, BLOCK long, POS long, value binary").select(
-        "SOURCE_FILE", "BLOCK", "POS", repair_utf8(strip_nul(F.col("value"))).alias("LINE")
+    return ranges.mapInPandas(_read_ranges, "SOURCE_FILE string, BLOCK long, POS long, value binary, LAST boolean, NO_LF boolean").select(
+        "SOURCE_FILE", "BLOCK", "POS", _cleaned(F.col("value")), "LAST", "NO_LF"
+    )
+
+
+# -- files that arrive as blocks of bytes -------------------------------------------
+
+# Blocks whose lines share one BLOCK number.
+BLOCKS_TOGETHER = 1024
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces between line feeds of each block, numbered from 0."""
+    for batch in batches:
+        for path, block, content in zip(*(batch.column(c).to_pylist() for c in ("file_path", "block_id", "content"))):
+            pieces = content.split(b"\n")
+            n = len(pieces)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([path] * n), pa.array([block] * n, pa.int64()), pa.array(range(n), pa.int64()), pa.array([n] * n, pa.int64()), pa.array(pieces, pa.binary())],
+                ["SOURCE_FILE", "block_id", "piece", "pieces", "value"],
+            )
+
+
+def block_lines(blocks: DataFrame, work_dir: str, together: int = BLOCKS_TOGETHER) -> DataFrame:
+    """The lines of files that are stored as blocks (file_path, block_id, content), as ``read_lines`` gives them.
+
+    A file is the content of its blocks in ascending block_id. Pieces of lines
+    inside a block are whole lines. The first piece of a block goes on with the
+    line that the last piece of an earlier block began; those two are joined.
+    """
+    spark = blocks.sparkSession
+    ship_package(spark)
+    csv = blocks.where(F.col("file_path").rlike(CSV_NAME) & (F.octet_length("content") > 0))
+    csv.mapInArrow(_cut_blocks, "SOURCE_FILE string, block_id long, piece long, pieces long, value binary").write.parquet(f"{work_dir}/pieces")
+    pieces = spark.read.parquet(f"{work_dir}/pieces").withColumn("BLOCK", F.floor(F.col("block_id") / together))
+    at_edge = (F.col("piece") == 0) | (F.col("piece") == F.col("pieces") - 1)
+
+    # Where the line of each edge piece began: at the latest piece so far that follows a line feed.
+    began = F.when(F.col("piece") > 0, F.struct("block_id", "piece"))
+    edges = pieces.where(at_edge).withColumn("began", began)
+    earlier = Window.partitionBy("SOURCE_FILE").orderBy("BLOCK").rowsBetween(Window.unboundedPreceding, -1)
+    carried = edges.groupBy("SOURCE_FILE", "BLOCK").agg(F.max("began").alias("latest")).select("SOURCE_FILE", "BLOCK", F.max("latest").over(earlier).alias("carried"))
+    so_far = Window.partitionBy("SOURCE_FILE", "BLOCK").orderBy("block_id", "piece").rowsBetween(Window.unboundedPreceding, 0)
+    placed = edges.withColumn("own", F.max("began").over(so_far)).join(carried, ["SOURCE_FILE", "BLOCK"])
+    # Casting bytes to a string keeps them as they are.
+    part = F.struct("block_id", "piece", F.col("value").cast("string").alias("text"))
+    joined = placed.groupBy("SOURCE_FILE", F.coalesce("own", "carried").alias("line")).agg(F.array_sort(F.collect_list(part)).alias("parts"))
+    lines = joined.select(
+        "SOURCE_FILE",
+        F.coalesce("line.block_id", F.col("parts")[0]["block_id"]).alias("block_id"),
+        F.coalesce("line.piece", F.lit(0)).alias("piece"),
+        F.array_join(F.transform("parts", lambda p: p["text"]), "").cast("binary").alias("value"),
+    )
+    lines.write.parquet(f"{work_dir}/edges")
+    edge_lines = spark.read.parquet(f"{work_dir}/edges")
+
+    # The last line of a file is one at an edge, or the one before it if the file ends with a line feed.
+    place = F.struct("block_id", "piece")
+    final = edge_lines.groupBy("SOURCE_FILE").agg(F.max(place).alias("end"), F.max_by(F.octet_length("value") == 0, place).alias("ended"))
+    every = pieces.where(~at_edge).select("SOURCE_FILE", "block_id", "piece", "value").unionByName(edge_lines)
+    before_end = join_lookup(every, final.where("ended"), "SOURCE_FILE").where(place < F.col("end")).groupBy("SOURCE_FILE").agg(F.max(place).alias("last"))
+    last = final.where("not ended").select("SOURCE_FILE", F.col("end").alias("last"), F.lit(None).cast(final.schema["end"].dataType).alias("drop"), F.lit(True).alias("open"))
+    last = last.unionByName(final.where("ended").join(before_end, "SOURCE_FILE", "left").select("SOURCE_FILE", "last", F.col("end").alias("drop"), F.lit(False).alias("open")))
+    last.write.parquet(f"{work_dir}/last")
+    flagged = join_lookup(every, spark.read.parquet(f"{work_dir}/last"), "SOURCE_FILE").where(~F.coalesce(place == F.col("drop"), F.lit(False)))
+    is_last = F.coalesce(place == F.col("last"), F.lit(False))
+    return flagged.select(
+        "SOURCE_FILE",
+        F.floor(F.col("block_id") / together).alias("BLOCK"),
+        (F.pmod("block_id", F.lit(together)) * F.lit(1 << 40) + F.col("piece")).alias("POS"),
+        _cleaned(F.col("value")),
+        is_last.alias("LAST"),
+        (is_last & F.col("open")).alias("NO_LF"),
     )
 
 
@@ -114,6 +200,12 @@ def _block_offsets(spark: SparkSession, totals: DataFrame, fold, keys=KEYS) -> l
     return out
 
 
+def _with_offsets(rows: DataFrame, offsets: list[tuple], schema: str, keys) -> DataFrame:
+    """``rows`` joined to what is carried into each block, which is broadcast unless there are very many blocks."""
+    side = rows.sparkSession.createDataFrame(offsets, schema)
+    return rows.join(F.broadcast(side) if len(offsets) <= BROADCAST_ROW_LIMIT else side, list(keys))
+
+
 def file_prefix_sum(lines: DataFrame, value: str, out: str, keys=KEYS, order: str = "POS") -> DataFrame:
     """Add ``out``: the sum of ``value`` over the earlier rows of the same file.
 
@@ -130,9 +222,8 @@ def file_prefix_sum(lines: DataFrame, value: str, out: str, keys=KEYS, order: st
 
     types = dict(lines.dtypes)
     schema = f"{keys[0]} {types[keys[0]]}, {keys[1]} {types[keys[1]]}, __off long"
-    offsets = spark.createDataFrame(_block_offsets(spark, totals, fold, keys), schema)
     local = F.coalesce(F.sum(value).over(_block_window(True, keys, order)), F.lit(0))
-    joined = lines.join(F.broadcast(offsets), list(keys))
+    joined = _with_offsets(lines, _block_offsets(spark, totals, fold, keys), schema, keys)
     return joined.withColumn(out, (F.col("__off") + local).cast("bigint")).drop("__off")
 
 
@@ -244,10 +335,8 @@ def quote_states(lines: DataFrame) -> DataFrame:
         m = row["__m"]
         return (m["v"], m["w"]) if m is not None else carry
 
-    carried = spark.createDataFrame(
-        _block_offsets(spark, totals, fold), "SOURCE_FILE string, BLOCK long, __cv boolean, __cw long"
-    )
-    df = df.join(F.broadcast(carried), list(KEYS)).withColumn("__last", last_in_block)
+    carried = "SOURCE_FILE string, BLOCK long, __cv boolean, __cw long"
+    df = _with_offsets(df, _block_offsets(spark, totals, fold), carried, KEYS).withColumn("__last", last_in_block)
     set_value = F.coalesce(F.col("__last.v"), F.col("__cv"))
     set_w = F.coalesce(F.col("__last.w"), F.col("__cw"))
     flips = F.when(set_value.isNull(), F.col("__w")).otherwise(F.col("__w") - set_w)
@@ -296,44 +385,20 @@ def read_records(spark: SparkSession, paths: str | list[str], work_dir: str) ->
     passes over them (prefix sums, detection, numbering) do not re-read or
     re-parse the text, and a lost task recomputes the same line positions.
     """
-    read_lines(spark, paths).write.mode("overwrite").parquet(f"{work_dir}/lines")
-    lines = spark.read.parquet(f"{work_dir}/lines")
-    delims = detect_delimiters(lines)
-    states = quote_states(lines.join(F.broadcast(delims), "SOURCE_FILE"))
-    states = mark_unterminated_last_lines(spark, states)
-    states.write.mode("overwrite").parquet(f"{work_dir}/states")
-    return record_bodies_from_states(spark.read.parquet(f"{work_dir}/states"))
-
+    return line_records(read_lines(spark, paths), work_dir)
 
-def _ends_with_lf(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    size = fs.getFileStatus(p).getLen()
-    if size == 0:
-        return True
-    stream = fs.open(p)
-    try:
-        stream.seek(size - 1)
-        return stream.read() == 10
-    finally:
-        stream.close()
 
+def block_records(blocks: DataFrame, work_dir: str, together: int = BLOCKS_TOGETHER) -> DataFrame:
+    """``read_records`` for CSV files stored as blocks of bytes (file_path, block_id, content)."""
+    return line_records(block_lines(blocks, f"{work_dir}/blocks", together), work_dir)
 
-def mark_unterminated_last_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Add LAST (a file's last line) and NO_LF (that line has no LF after it).
 
-    Reads one byte per file on the driver; the rows that reach it are one per
-    file.
-    """
-    last = lines.groupBy("SOURCE_FILE").agg(F.max(F.struct("BLOCK", "POS")).alias("__last"))
-    files = [r["SOURCE_FILE"] for r in last.select("SOURCE_FILE").collect()]
-    endings = spark.createDataFrame([(f, not _ends_with_lf(spark, f)) for f in files], "SOURCE_FILE string, __open_end boolean")
-    flags = last.join(F.broadcast(endings), "SOURCE_FILE")
-    out = lines.join(F.broadcast(flags), "SOURCE_FILE", "left")
-    is_last = F.coalesce((F.col("BLOCK") == F.col("__last.BLOCK")) & (F.col("POS") == F.col("__last.POS")), F.lit(False))
-    return (
-        out.withColumn("LAST", is_last)
-        .withColumn("NO_LF", F.coalesce(is_last & F.col("__open_end"), F.lit(False)))
-        .drop("__last", "__open_end")
-    )
+def line_records(lines: DataFrame, work_dir: str) -> DataFrame:
+    """Records from lines as ``read_lines`` gives them."""
+    spark = lines.sparkSession
+    lines.write.mode("overwrite").parquet(f"{work_dir}/lines")
+    lines = spark.read.parquet(f"{work_dir}/lines")
+    detect_delimiters(lines).write.mode("overwrite").parquet(f"{work_dir}/delimiters")
+    states = quote_states(join_lookup(lines, spark.read.parquet(f"{work_dir}/delimiters"), "SOURCE_FILE"))
+    states.write.mode("overwrite").parquet(f"{work_dir}/states")
+    return record_bodies_from_states(spark.read.parquet(f"{work_dir}/states"))
