@@ -7,7 +7,7 @@ landed again with a later ``modified_at``; their rows replace that file's
 earlier rows through a dynamic partition overwrite, and the log is appended
 only after the rows are written. A run stopped halfway is simply repeated:
 files already logged are skipped, and a file loaded but not yet logged is
-loaded again over its own rows.
+loaded again over its own rows. Files recorded as withdrawn are never loaded.
 """
 
 from __future__ import annotations
@@ -32,6 +32,18 @@ def read_load_log(spark: SparkSession, log: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log)
 
 
+def read_withdrawals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Paths of the files that loads leave out."""
+    path = f"{state_dir}/withdrawn"
+    return spark.read.schema("file_path string").parquet(path).distinct() if _exists(spark, path) else spark.createDataFrame([], "file_path string")
+
+
+def record_withdrawal(spark: SparkSession, state_dir: str, source_file: str) -> None:
+    """Have later loads leave ``source_file`` out."""
+    if read_withdrawals(spark, state_dir).where(F.col("file_path") == F.lit(source_file)).isEmpty():
+        spark.createDataFrame([(source_file,)], "file_path string").coalesce(1).write.mode("append").parquet(f"{state_dir}/withdrawn")
+
+
 def ingest_new_files(batch: DataFrame, state_dir: str, root: str = RECORDS_ROOT) -> int:
     """Load the batch's new or re-landed files; returns how many files were loaded."""
     spark = batch.sparkSession
@@ -40,7 +52,7 @@ def ingest_new_files(batch: DataFrame, state_dir: str, root: str = RECORDS_ROOT)
     done = read_load_log(spark, log).groupBy("file_path").agg(F.max("modified_at").alias("__done_at"))
     todo = files.join(done, "file_path", "left").where(
         F.col("__done_at").isNull() | (F.col("modified_at") > F.col("__done_at"))
-    ).drop("__done_at")
+    ).drop("__done_at").join(read_withdrawals(spark, state_dir), "file_path", "left_anti")
     staged = f"{run_folder(spark, 'ingest-run')}/files"
     todo.write.mode("overwrite").parquet(staged)
     todo = spark.read.parquet(staged)

@@ -58,6 +58,14 @@ def load_landed_batch(files: DataFrame, table: str, quarantine: str, root: str =
     _write_by_file(rejects, landed, quarantine)
 
 
+def clear_files(spark: SparkSession, source_files: list[str], table: str, quarantine: str) -> None:
+    """Remove the rows and rejects of ``source_files``."""
+    files = spark.createDataFrame([(f,) for f in source_files], "SOURCE_FILE string")
+    for path in (table, quarantine):
+        stored = spark.read.parquet(path)
+        _write_by_file(spark.createDataFrame([], stored.schema), files, path)
+
+
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
     if not _exists(spark, table):
         schema = ", ".join(["SOURCE_FILE string", "RECORD_NO bigint"] + [
