@@ -123,10 +123,10 @@ def collapse_ranked(base: DataFrame, ranks: DataFrame, known_small: bool = False
     return named.drop("__name_rank")
 
 
-def finish_report(grouped: DataFrame, backend=None) -> DataFrame:
+def finish_report(grouped: DataFrame, backend=None, extra: tuple[str, ...] = ()) -> DataFrame:
     """Add SEARCH_QUERY_TRANSLATED to grouped rows and order the columns.
 
-    Without a backend the translation is the search itself.
+    Without a backend the translation is the search itself. ``extra`` names further columns to keep.
     """
     ok = language_ok("LANGUAGE", "QUERY_TYPE")
     if backend is None:
@@ -134,7 +134,7 @@ def finish_report(grouped: DataFrame, backend=None) -> DataFrame:
     else:
         out = backend.attach(grouped.withColumn("__lang_ok", ok), "SEARCH_QUERY", "__lang_ok", "SEARCH_QUERY_TRANSLATED")
         out = out.drop("__lang_ok")
-    return out.select(*REPORT_COLUMNS)
+    return out.select(*REPORT_COLUMNS, *extra)
 
 
 def search_report(records: DataFrame, countries: DataFrame, backend=None, limit: int | None = None) -> DataFrame:
