@@ -8,6 +8,9 @@ from logsift.functions.search import REPORT_KEYS
 from logsift.operators import audits, estimates
 from logsift.operators.collapse import collapse_conflicts, collapse_max
 from logsift.operators.countries import country_code_conflicts, join_countries, unmatched_countries
+from logsift.operators.languages import detect_languages
+from logsift.operators.name_match import closest_names
+from logsift.operators.phrases import translate_by_phrases
 from logsift.operators.translate import (
     BatchBackend,
     PhraseBookBackend,
@@ -77,6 +80,22 @@ def run_unmatched_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmatched_countries(_records(spark, tables_dir), read_table(spark, tables_dir, "countries"))
 
 
+def run_match_country_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every country name without a code, the closest name that has a place in the country table."""
+    lost = run_unmatched_countries(spark, tables_dir).where("COUNTRY is not null")
+    closest = closest_names(lost, read_table(spark, tables_dir, "countries"), "COUNTRY")
+    return closest.selectExpr("COUNTRY", "BEST as BEST_COUNTRY", "DISTANCE", "ROWS", "SEARCHS_TOTAL")
+
+
+def run_detect_search_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return detect_languages(read_input(spark, tables_dir, "search_records", heavy=True))
+
+
+def run_translate_by_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches that the phrase book lacks, translated piece by piece."""
+    return translate_by_phrases(run_translation_misses(spark, tables_dir), read_table(spark, tables_dir, "phrase_book"))
+
+
 def run_country_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return country_code_conflicts(read_table(spark, tables_dir, "countries"))
 
