@@ -28,7 +28,7 @@ from logsift.sources.schema import (
     infer_types_per_group,
     typed_columns,
 )
-from logsift.session import DEFAULT_DATABASE, read_input, read_table, run_folder
+from logsift.session import DEFAULT_DATABASE, read_input, read_table, run_folder, shared_root
 
 # The search-log table: six strings, then the two counts.
 RECORD_SCHEMA = (
@@ -87,13 +87,15 @@ def infer_schema(
     path, names = first_file_header(files)
     if not names:
         raise ValueError(f"{path} has no header")
+    pinned = overrides or {}
+    if all(n in pinned for n in names):  # no value has to be looked at
+        return [(n, pinned[n]) for n in names]
     source = files if sample_rows is None else files.where(F.col("file_path") == path)
     recs = load_records(source)
     if sample_rows is not None:
         recs = recs.where(F.col("RECORD_NO") <= sample_rows)
     types = {r["POSITION"]: r["TYPE"] for r in infer_column_types(recs, len(names)).collect()}
     schema = [(n, types.get(i, "STRING")) for i, n in enumerate(names, start=1)]
-    pinned = overrides or {}
     return [(n, pinned.get(n, t)) for n, t in schema]
 
 
@@ -313,7 +315,7 @@ def run_replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_ingest_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = month_files(_landing(spark, tables_dir), RECORDS_ROOT)
-    table, _ = ingest_csv(files, RECORDS_ROOT, stage_root=f"{run_folder(spark, 'stage')}", overrides=dict(RECORD_SCHEMA))
+    table, _ = ingest_csv(files, RECORDS_ROOT, stage_root=f"{shared_root(spark)}/logsift/stages/records", overrides=dict(RECORD_SCHEMA))
     return table
 
 

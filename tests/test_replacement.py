@@ -5,10 +5,12 @@ from datetime import datetime
 
 from logsift.plans import incremental, ingest
 from logsift.plans.ingest_incremental import ingest_new_files
+from logsift.plans.prepare import prepare_csv
 from logsift.plans.report import search_report
 from logsift.session import read_table, run_folder
 from logsift.sinks.files import read_stage, stage_compressed
 from logsift.sources import linewise
+from logsift.sources.landing import list_files
 from logsift.streaming.ingest import read_loaded, read_quarantine
 
 HEADER = ",".join(n for n, _ in ingest.RECORD_SCHEMA)
@@ -56,6 +58,26 @@ def test_files_of_one_name_in_two_folders_are_both_staged(spark):
     assert {r.STAGED_NAME for r in read_stage(spark, root).collect()} == {f"{PATH}.gz", f"{PATH.replace('01/', '02/')}.gz", "b.csv.gz"}
 
 
+def test_a_new_stage_leaves_no_copy_of_the_old_one(spark):
+    root = run_folder(spark, "stage-test")
+    versions = [stage_compressed(_files(spark, (PATH, 1, [k])), root) for k in range(3)]
+    found = {os.path.dirname(path).rsplit("/", 1)[-1] for path, *_ in list_files(spark, root) if path.endswith(".gz")}
+    assert found == {versions[-1].rsplit("/", 1)[-1]}
+
+
+def test_names_that_differ_in_case_both_get_parts(spark):
+    files = _files(spark, (PATH, 1, [1]), (PATH.replace(".csv", ".CSV"), 1, [2, 3]))
+    out = run_folder(spark, "parts-test")
+    assert prepare_csv(files, out, 1000, []).count() == 3
+    assert {os.path.basename(path) for path, *_ in list_files(spark, out)} == {"a_part1.csv", "a_part1.CSV"}
+
+
+def test_given_types_need_no_look_at_the_values(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "infer_column_types", None)
+    files = _files(spark, (PATH, 1, [1]))
+    assert ingest.infer_schema(files, overrides=dict(ingest.RECORD_SCHEMA)) == list(ingest.RECORD_SCHEMA)
+
+
 def test_only_csv_files_are_read_with_their_byte_order_mark(spark, tmp_path):
     for name, data in {"_a.csv": b"\xef\xbb\xbfx,y\n1,2", "b.CSV": b"z\n", "c.txt": b"no\n", "d.csv": b""}.items():
         (tmp_path / name).write_bytes(data)
