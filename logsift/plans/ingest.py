@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.csvtext import split_tokens
+from logsift.operators.realign import realign_records
 from logsift.sinks.files import stage_compressed
 from logsift.sinks.tables import replace_table
 from logsift.sources import csv as csvsrc
@@ -175,6 +176,23 @@ def ingest_large_csv(
     return replace_table(rows, name, database), replace_table(rejects, f"{name}_rejects", database)
 
 
+def realign_rejects(files: DataFrame) -> DataFrame:
+    """The records of CSV ``files`` with a wrong number of fields, dealt to the log's columns anew.
+
+    One row per such record: SOURCE_FILE, RECORD_NO, the log's typed columns and COST, which
+    tells how much had to be assumed (see ``logsift.operators.realign``).
+    """
+    spark = files.sparkSession
+    tokens = csvsrc.record_tokens(csvsrc.parsed_files(csv_files(files)))
+    fields = tokens.select("SOURCE_FILE", "RECORD_NO", "DELIMITER", csvsrc.load_values().alias("FIELDS"), csvsrc.flat_values().alias("FLAT"))
+    run = run_folder(spark, "realign")
+    classify_records(fields, RECORD_SCHEMA).write.parquet(f"{run}/classified")
+    stored = spark.read.parquet(f"{run}/classified")
+    loaded = stored.where("REASON is null").select(*typed_columns(RECORD_SCHEMA))
+    damaged = stored.where("REASON = 'field_count'").select("SOURCE_FILE", "RECORD_NO", "DELIMITER", F.col("FLAT").alias("FIELDS"))
+    return realign_records(damaged, loaded).select("SOURCE_FILE", "RECORD_NO", *typed_columns(RECORD_SCHEMA, "VALUES"), "COST")
+
+
 def reconcile(files: DataFrame, classified: DataFrame) -> DataFrame:
     """Per input file: RECORDS read, LOADED and REJECTED (a header-only file has zeros)."""
     per_file = classified.groupBy("SOURCE_FILE").agg(
@@ -286,6 +304,11 @@ def run_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects
 
 
+def run_realign_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record files' lines with a missing or an extra delimiter, recovered."""
+    return realign_rejects(month_files(_landing(spark, tables_dir), RECORDS_ROOT))
+
+
 def run_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = month_files(_landing(spark, tables_dir), RECORDS_ROOT)
     return reconcile(files, classified_records(files, RECORD_SCHEMA))
