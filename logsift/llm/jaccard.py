@@ -108,19 +108,26 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     component_id, the smallest doc_id reachable by links. A to Z count as lower
     case; words are runs of characters other than ASCII blanks. Null texts and
     those without words link with nothing. Repeated rows link with each other.
+    Rows that share a doc_id are told apart. Rows without one link like others;
+    a group has a null component_id only if none of its rows has a doc_id.
     """
-    ship_package(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.monotonically_increasing_id().alias("uid"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return _link(saved(rows, "documents"), width, percent)
+
+
+def _link(rows: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``link_documents`` for written ``rows`` (uid, doc_id, text) with a different uid each."""
+    ship_package(rows.sparkSession)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch, names = np.zeros(SKETCH, np.int64), ["doc_id", "n", "set_id", "part", "counts"]
+        sketch, names = np.zeros(SKETCH, np.int64), ["uid", "doc_id", "n", "set_id", "part", "counts"]
         for batch in slices(batches):
             sets, n = shingle_sets(batch.column("text"), width)
             sketch += np.bincount((sets >> np.uint64(42)).astype(np.int64), minlength=SKETCH)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets ^ np.uint64(0x5BF03635)))])[offsets(n)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(mix(sums[1:] - sums[:-1]).view(np.int64)), pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([batch.column("uid"), batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(mix(sums[1:] - sums[:-1]).view(np.int64)), pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())], names)
         some = [k for k in range(SKETCH // _PART) if sketch[k * _PART : (k + 1) * _PART].any()]
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(some), pa.int64())] * 3 + [pa.array(some, pa.int32()), pa.array([sketch[k * _PART : (k + 1) * _PART].tobytes() for k in some], pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(some), pa.int64())] * 4 + [pa.array(some, pa.int32()), pa.array([sketch[k * _PART : (k + 1) * _PART].tobytes() for k in some], pa.binary())], names)
 
     def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
@@ -129,8 +136,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 sums[k] = sums.get(k, 0) + np.frombuffer(counts, np.int64)
         yield pd.DataFrame({"part": list(sums), "counts": [x.tobytes() for x in sums.values()]})
 
-    seen = saved(rows.mapInArrow(measure, "doc_id long, n long, set_id long, part int, counts binary"), "shingles")
-    sets = seen.where("part is null").select("doc_id", "n", "set_id")
+    seen = saved(rows.mapInArrow(measure, "uid long, doc_id long, n long, set_id long, part int, counts binary"), "shingles")
+    sets = seen.where("part is null").select("uid", "doc_id", "n", "set_id")
     total = sets.count()
     counts = np.zeros(SKETCH, np.int64)
     for k, found in seen.where("part is not null").select("part", "counts").repartition(SKETCH // _PART, "part").mapInPandas(add, "part int, counts binary").toLocalIterator():
@@ -148,10 +155,10 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     # Index entries of more than one set, with one document and the size of each set.
     entries = rows.mapInArrow(index, "entry long, set_id long, before long")
     shared = entries.groupBy("entry").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("entry")
-    groups = sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"))
+    groups = sets.where("n > 0").groupBy("set_id").agg(F.min("uid").alias("doc"), F.min("doc_id").alias("smallest"), F.first("n").alias("n"))
     members = saved(entries.join(shared, "entry").distinct().join(groups, "set_id").select("entry", "doc", "n", "before"), "members")
-    wanted = members.select(F.col("doc").alias("doc_id")).distinct()
-    texts = saved(rows.join(wanted, "doc_id").groupBy("doc_id").agg(F.first("text").alias("text")), "texts")
+    wanted = members.select(F.col("doc").alias("uid")).distinct()
+    texts = saved(rows.join(wanted, "uid").select("uid", "text"), "texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a"):
@@ -166,7 +173,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     possible = f"100 * least(na - before_a, nb - before_b) >= {percent} * greatest(na + before_b, nb + before_a)"
 
     def similar(pairs: DataFrame) -> DataFrame:
-        sides = [texts.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
+        sides = [texts.select(F.col("uid").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
         return saved(pairs.select("a", "b").distinct().join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "similar")
 
     # The hub of an entry is the text with the fewest shingles before it.
@@ -179,8 +186,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     open_ = saved(placed.join(split, "entry"), "open")
     second = similar(side(open_, "a").join(side(open_, "b"), "entry").where(f"ca < cb and {possible}"))
     final = components(first.unionByName(second))
-    of_set = groups.join(final, groups["doc"] == final["id"], "left").select("set_id", F.coalesce("component", "doc").alias("component"))
-    return sets.join(of_set, "set_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
+    of_set = groups.join(final, groups["doc"] == final["id"], "left").select("set_id", "smallest", F.coalesce("component", "doc").alias("component"))
+    named = of_set.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    return sets.join(of_set.join(named, "component").select("set_id", "component_id"), "set_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def keep_one(docs: DataFrame, **similarity) -> DataFrame:
@@ -191,7 +199,7 @@ def keep_one(docs: DataFrame, **similarity) -> DataFrame:
     """
     # Rows are told apart by a number of their own, as doc_ids may repeat or be missing; written, it stays the same.
     rows = saved(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), F.monotonically_increasing_id().alias("uid")), "documents")
-    groups = link_documents(rows.select(F.col("uid").alias("doc_id"), "document.text"), **similarity).select(F.col("doc_id").alias("uid"), "component_id")
+    groups = _link(rows.select("uid", F.col("uid").alias("doc_id"), F.col("document.text").cast("string").alias("text")), **similarity).select(F.col("doc_id").alias("uid"), "component_id")
     doc_id = F.col("document.doc_id").cast("long")
     first = F.min(F.struct(F.col("missing"), F.col("doc_id"), F.col("uid"))).alias("first")
     kept = rows.select("uid", doc_id.alias("doc_id"), doc_id.isNull().alias("missing")).join(groups, "uid").groupBy("component_id").agg(first).select("first.uid")

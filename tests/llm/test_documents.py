@@ -142,6 +142,15 @@ def test_links_equal_all_pairs(docs, rows, empty):
     assert jaccard.link_documents(empty).count() == 0
 
 
+def test_links_do_not_depend_on_doc_ids(spark):
+    # Made-up rows: 7 stands for two texts, and some rows have no id.
+    one, two, three = (" ".join(f"{name}{k}" for k in range(60)) for name in "abc")
+    rows = [(7, one), (7, two), (3, two + " end"), (9, one + " end"), (None, one), (None, three), (None, three + " end"), (None, "")]
+    for order in (rows, rows[::-1], rows[1:] + rows[:1]):
+        found = jaccard.link_documents(spark.createDataFrame(order, "doc_id long, text string").repartition(2)).collect()
+        assert Counter((r.doc_id, r.component_id) for r in found) == Counter([(7, 7), (7, 3), (3, 3), (9, 7), (None, 7), (None, None), (None, None), (None, None)])
+
+
 def test_repeated_rows_and_missing_ids_pass_the_stages_once(spark, tmp_path):
     draw = random.Random(8)  # invented texts
     texts = [" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(4)]
