@@ -1,4 +1,4 @@
-"""Recovered records against all possible repairs, and damage made up for the test undone."""
+"""Recovered records against a plain recursive model, and damage made up for the test undone."""
 
 import random
 from decimal import Decimal
@@ -18,8 +18,8 @@ def is_numeral(value: str) -> bool:
     return len(value) in numeral_ends(value, 0)
 
 
-def all_repairs(fields):
-    """The best of every way to place eight columns on the fields: cost, joints, lengths, values."""
+def plain_repair(fields):
+    """The best way to place eight columns on the fields, end by end: cost, joints, lengths, values."""
     text, ends = ";".join(fields), []
     for f in fields:
         ends.append(len(f) + (ends[-1] + 1 if ends else 0))
@@ -54,7 +54,7 @@ def all_repairs(fields):
     return rest(0, 0)[0]
 
 
-def test_equals_trying_all_repairs(spark):
+def test_equals_trying_plain_repair(spark):
     rng = random.Random(5)
     pieces = ["1", "2", "a", "b", "c", "ab", "cb", " a", "b c", "", "NULL", "b;a", "12", "c c", "1.5", "é"]
     records = [[""], ["   "], ["1abac", "ab", "3", "4"], ["1", "a", "b", "a", "c", "ab", "3", "4", "x", "y", "z"]]
@@ -64,7 +64,7 @@ def test_equals_trying_all_repairs(spark):
     found = {r.RECORD_NO: r for r in realign_records(rows, loaded).collect()}
     assert len(found) == len(records)
     for i, fields in enumerate(records):
-        cost, _, _, values = all_repairs(tuple(fields))
+        cost, _, _, values = plain_repair(tuple(fields))
         assert (found[i].COST, tuple(found[i].VALUES)) == (cost, values), fields
     assert realign_records(rows.limit(0), loaded).isEmpty()
     assert realign_records(rows, loaded.limit(0)).count() == len(records)
