@@ -54,7 +54,7 @@ def plain_repair(fields):
     return rest(0, 0)[0]
 
 
-def test_equals_trying_plain_repair(spark):
+def test_equals_the_plain_model(spark):
     rng = random.Random(5)
     pieces = ["1", "2", "a", "b", "c", "ab", "cb", " a", "b c", "", "NULL", "b;a", "12", "c c", "1.5", "é"]
     records = [[""], ["   "], ["1abac", "ab", "3", "4"], ["1", "a", "b", "a", "c", "ab", "3", "4", "x", "y", "z"]]
