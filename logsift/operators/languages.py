@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.search import TEXT, classify_query
-from logsift.session import run_folder, ship_package
+from logsift.session import deal, run_folder, ship_package
 
 PLACES = 1 << 16  # hashed features
 LEAST_SHARE = 0.001  # languages of fewer rows than this share are not learned
@@ -36,10 +36,12 @@ def locale_language(locale: Column | str) -> Column:
 def text_features(text: Column) -> Column:
     """Hashed words, sequences of 1 to 4 characters (word boundaries included) and scripts of a text."""
     padded = F.concat(F.lit(" "), F.lower(text), F.lit(" "))
-    runs = [F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - n + 1, F.lit(1))), lambda at, n=n: F.substring(padded, at, F.lit(n))) for n in (1, 2, 3, 4)]
+    # The characters are cut once and bound to a name: finding each place in the text anew would take the square of its length.
+    run = lambda chars, n: F.transform(F.sequence(F.lit(1), F.greatest(F.size(chars) - n + 1, F.lit(1))), lambda at: F.array_join(F.slice(chars, at, F.lit(n)), ""))
+    runs = F.flatten(F.transform(F.array(F.split(padded, "")), lambda chars: F.concat(*(run(chars, n) for n in (1, 2, 3, 4)))))
     words = F.transform(F.split(F.trim(F.lower(text)), " +"), lambda w: F.concat(F.lit("word "), w))
-    scripts = F.transform(runs[0], lambda c: F.concat(F.lit("script "), F.floor(F.ascii(c) / 256).cast("string")))
-    return F.transform(F.array_distinct(F.concat(words, scripts, *runs)), lambda f: F.pmod(F.xxhash64(f), F.lit(PLACES)).cast("int"))
+    scripts = F.transform(F.split(padded, ""), lambda c: F.concat(F.lit("script "), F.floor(F.ascii(c) / 256).cast("string")))
+    return F.transform(F.array_distinct(F.concat(words, scripts, runs)), lambda f: F.pmod(F.xxhash64(f), F.lit(PLACES)).cast("int"))
 
 
 class Guesser:
@@ -82,7 +84,7 @@ def detect_languages(records: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     codes = [r["hint"] for r in counts]
     votes = [F.count(F.when(F.col("hint") == c, 1)).alias(f"v{k}") for k, c in enumerate(codes)]
     path = run_folder(spark, "languages")
-    log.groupBy("SEARCH_QUERY").agg(F.count(F.lit(1)).alias("ROWS"), *votes).withColumn("features", text_features(F.col("SEARCH_QUERY"))).write.parquet(path)
+    deal(log.groupBy("SEARCH_QUERY").agg(F.count(F.lit(1)).alias("ROWS"), *votes)).withColumn("features", text_features(F.col("SEARCH_QUERY"))).write.parquet(path)
     texts = spark.read.parquet(path)
     has_letter = F.col("SEARCH_QUERY").rlike(r"\p{L}")
     if not codes:
@@ -93,13 +95,14 @@ def detect_languages(records: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     names = pa.array(codes)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros((PLACES, len(codes)))
+        own = np.zeros((len(codes), PLACES))
         for batch in batches:
             if batch.num_rows:
                 guess, flat, row = guesser.guess(batch)
-                np.add.at(own, flat, guess[row])
-        seen = np.flatnonzero(own.sum(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), *(pa.array(own[seen, k]) for k in range(len(codes)))], ["place", *weights])
+                for k, share in enumerate(guess.T):
+                    own[k] += np.bincount(flat, share[row], PLACES)
+        seen = np.flatnonzero(own.sum(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), *(pa.array(own[k, seen]) for k in range(len(codes)))], ["place", *weights])
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

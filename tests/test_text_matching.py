@@ -2,13 +2,15 @@
 
 import os
 import re
+import time
 import unicodedata
 from functools import cache
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from logsift.operators.languages import detect_languages
+from logsift.operators.languages import PLACES, detect_languages, text_features
 from logsift.operators.name_match import closest_names
 from logsift.operators.phrases import best_cover, translate_by_phrases
 from logsift.plans import insights
@@ -111,3 +113,20 @@ def test_ties_between_covers(spark):
     texts = [("en", "that Red hat"), ("en", "İ red"), ("zh", "大红包"), ("fr", "red"), ("en", "")]
     found = translate_by_phrases(spark.createDataFrame(texts, "SOURCE_LANG string, TEXT string"), book)
     assert {(r.TEXT, r.TRANSLATED, r.PHRASES) for r in found.collect()} == {("that Red hat", "that rojo sombrero", 2), ("İ red", "İ rojo", 1), ("大红包", "大rojo包", 1), ("red", "red", 0), ("", "", 0)}
+
+
+def test_features_of_a_long_text_take_time_in_proportion_to_its_length(spark):
+    # Made-up text. Steps that grow with the square of its length would take minutes.
+    began = time.monotonic()
+    texts = spark.range(1).select(F.repeat(F.lit("red hat "), 25_000).alias("long"), F.lit("red hat red hat").alias("short"))
+    long, short = texts.select(text_features(F.col("long")), text_features(F.col("short"))).first()
+    assert time.monotonic() - began < 30
+    assert set(short) <= set(long)
+
+
+def test_features_are_words_character_sequences_and_scripts(spark):
+    want = ["word añ", "script 0", " ", "a", "ñ", " a", "añ", "ñ ", " añ", "añ ", " añ "]
+    row = spark.createDataFrame([("Añ", want)], "text string, want array<string>").select(
+        text_features(F.col("text")), F.transform("want", lambda f: F.pmod(F.xxhash64(f), F.lit(PLACES)).cast("int"))
+    ).first()
+    assert sorted(row[0]) == sorted(row[1])
