@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.plans.ingest import RECORD_SCHEMA, RECORDS_ROOT, classified_records, split_loaded
-from logsift.session import run_folder
+from logsift.session import deal, run_folder
 from logsift.sources.landing import month_files
 from logsift.streaming.report import _exists, _run, _source
 
@@ -40,7 +40,7 @@ def _write_by_file(df: DataFrame, files: DataFrame, path: str) -> None:
 def latest_versions(files: DataFrame) -> DataFrame:
     """One row per file_path of ``files``, the one modified last."""
     newest = files.groupBy("file_path").agg(F.max(F.struct("modified_at", "content")).alias("f"))
-    return newest.select("file_path", "f.modified_at", "f.content")
+    return deal(newest.select("file_path", "f.modified_at", "f.content"))
 
 
 def load_landed_batch(files: DataFrame, table: str, quarantine: str, root: str = RECORDS_ROOT) -> None:
