@@ -5,10 +5,11 @@ import gzip
 import os
 import re
 
+import pandas as pd
 import pytest
 
 from logsift.plans import ingest
-from logsift.sinks.files import read_stage, stage_compressed
+from logsift.sinks.files import _unzip_files, read_stage, stage_compressed
 from logsift.sources.landing import month_files
 from logsift.session import read_table, run_folder
 from tests import csv_model
@@ -143,3 +144,8 @@ def test_sampled_inference_reads_the_first_file_only(spark):
     assert ingest.infer_schema(files) == [("a", "STRING")]
     assert ingest.infer_schema(files, sample_rows=100) == [("a", "NUMBER")]
     assert ingest.infer_schema(files, overrides={"a": "STRING"}, sample_rows=100) == [("a", "STRING")]
+
+
+def test_staged_files_are_unzipped_one_at_a_time():
+    batch = pd.DataFrame({"file_path": ["a.gz", "b.gz"], "content": [gzip.compress(b"a"), gzip.compress(b"bb")]})
+    assert [list(b["CONTENT"]) for b in _unzip_files(iter([batch]))] == [[b"a"], [b"bb"]]
