@@ -2,13 +2,14 @@
 
 import os
 
+import pandas as pd
 import pytest
 from logsift.functions.search import classify_query
 from logsift.operators.translate import PhraseBookBackend
 from logsift.plans import ingest, prepare
 from logsift.plans.report import search_report
 from logsift.session import run_folder
-from logsift.sources.landing import files_in_folder, read_landing_folder
+from logsift.sources.landing import _read_bytes, files_in_folder, read_landing_folder
 
 RECORDS = [
     ("2024-01-01", "UK", "mobile-ios", "HOME", "en_GB", "red widget", 5, 1),
@@ -124,3 +125,15 @@ def test_directory_scan_rules(spark):
     assert names == ["in/_h.csv", "in/x.csv", "in/y.CSV"]
     with pytest.raises(FileNotFoundError):
         files_in_folder(landed, "missing")
+
+
+def test_a_task_holds_one_of_its_files_at_a_time(spark):
+    folder = run_folder(spark, "many-files").removeprefix("file:")
+    os.makedirs(folder)
+    names = [f"{k}.csv" for k in range(3)]
+    for name in names:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(name)
+    listed = pd.DataFrame({"path": [os.path.join(folder, n) for n in names], "rel": names, "modified_at": pd.Timestamp(0)})
+    read = list(_read_bytes(iter([listed])))
+    assert [(list(b["file_path"]), list(b["content"])) for b in read] == [([n], [n.encode()]) for n in names]
