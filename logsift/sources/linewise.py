@@ -240,8 +240,9 @@ def detect_delimiters(lines: DataFrame) -> DataFrame:
     """
     q = F.length("LINE") - F.length(F.replace(F.col("LINE"), F.lit('"'), F.lit("")))
     with_q = file_prefix_sum(lines.withColumn("__q", q), "__q", "__before")
-    totals = with_q.groupBy("SOURCE_FILE").agg(F.sum("__q").alias("__total"))
-    with_q = with_q.join(totals, "SOURCE_FILE")
+    # One row per file: joining by a shuffle would send all lines of a file to one task.
+    totals = lines.groupBy("SOURCE_FILE").agg(F.sum(q).alias("__total"))
+    with_q = join_lookup(with_q, totals, "SOURCE_FILE")
     starts_inside = (F.col("__before") % 2) == 1
     # Inside a span at the start: drop through the first quote (or the whole line).
     head_cut = F.when(

@@ -96,3 +96,17 @@ def test_byte_ranges_of_any_size_give_every_line_once():
         for step in range(1, len(data) + 2):
             got = [line for at in range(0, len(data), step) for line in linewise._lines_from(io.BytesIO(data), at, at + step)]
             assert got == want
+
+
+def test_lines_are_not_sent_to_one_task_per_file(spark):
+    lines = spark.createDataFrame([("a.csv", 0, 0, 'x,"y', False, False), ("a.csv", 0, 1, 'z",1', True, False)], "SOURCE_FILE string, BLOCK long, POS long, LINE string, LAST boolean, NO_LF boolean")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = linewise.detect_delimiters(lines)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        # The one join that is left has a row per file on both sides.
+        assert plan.count("SortMergeJoin") == 1
+        assert [tuple(r) for r in found.collect()] == [("a.csv", ",")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
