@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.csvtext import split_tokens
+from logsift.operators.joins import join_lookup
 from logsift.operators.realign import realign_records
 from logsift.sinks.files import stage_compressed
 from logsift.sinks.tables import replace_table
@@ -222,15 +223,19 @@ def schema_drift(files: DataFrame, target: Sequence[tuple[str, str]] = TARGET_TY
     """Per file and position where the header name or inferred type differs from ``target``.
 
     Types are inferred per file from its records with as many fields as its
-    header. A file type NUMBER where the table has STRING is not drift.
+    header. A file type NUMBER where the table has STRING is not drift. The parsed
+    files are written once: widths, headers and types are all read from that copy.
     """
-    parsed = csvsrc.parsed_files(csv_files(files))
+    spark = files.sparkSession
+    run = run_folder(spark, "schema-drift")
+    csvsrc.parsed_files(csv_files(files)).select("FILE_PATH", "DELIMITER", "RECORDS").write.parquet(f"{run}/parsed")
+    parsed = spark.read.parquet(f"{run}/parsed")
     headers = csvsrc.header_fields(parsed).select(
         F.col("FILE_PATH").alias("SOURCE_FILE"), "HEADER", F.size("HEADER").alias("WIDTH")
     )
     max_width = max(headers.agg(F.max("WIDTH")).first()[0] or 0, len(target))
     recs = csvsrc.record_tokens(parsed).select("SOURCE_FILE", csvsrc.load_values().alias("FIELDS"))
-    recs = recs.join(headers.select("SOURCE_FILE", "WIDTH"), "SOURCE_FILE")
+    recs = join_lookup(recs, headers.select("SOURCE_FILE", "WIDTH"), "SOURCE_FILE")
     types = infer_types_per_group(recs, "SOURCE_FILE", "WIDTH", max_width)
     per_file = types.groupBy("SOURCE_FILE").agg(F.map_from_entries(F.collect_list(F.struct("POSITION", "TYPE"))).alias("T"))
     t_names = F.array(*[F.lit(n) for n, _ in target])

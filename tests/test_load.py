@@ -149,3 +149,8 @@ def test_sampled_inference_reads_the_first_file_only(spark):
 def test_staged_files_are_unzipped_one_at_a_time():
     batch = pd.DataFrame({"file_path": ["a.gz", "b.gz"], "content": [gzip.compress(b"a"), gzip.compress(b"bb")]})
     assert [list(b["CONTENT"]) for b in _unzip_files(iter([batch]))] == [[b"a"], [b"bb"]]
+
+
+def test_schema_drift_parses_each_file_once(spark, odd_dir):
+    drift = ingest.schema_drift(month_files(read_table(spark, odd_dir, "landing_files")))
+    assert drift.inputFiles() and all("/schema-drift/" in f for f in drift.inputFiles())
