@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.operators.joins import join_lookup
-from logsift.session import run_folder, ship_package
+from logsift.session import deal, run_folder, ship_package
 
 # Languages that are written without spaces between words.
 UNSPACED = ("zh", "ja")
@@ -30,11 +31,13 @@ def phrase_places(text: str, unspaced: bool, longest: int) -> list[tuple[int, in
     inside = [unicodedata.category(c)[0] in "LMN" for c in text]
     edges = [k for k in range(len(text) + 1) if unspaced or k in (0, len(text)) or not (inside[k - 1] and inside[k])]
     lower, out = [c.lower() for c in text], []
+    # A character may have more than one in lower case.
+    whole, place = "".join(lower), [0, *accumulate(map(len, lower))]
     for at, start in enumerate(edges):
         for end in edges[at + 1 :]:
             if end - start > longest:
                 break
-            out.append((start, end, "".join(lower[start:end])))
+            out.append((start, end, whole[place[start] : place[end]]))
     return out
 
 
@@ -68,12 +71,26 @@ def best_cover(length: int, phrases: list[tuple[int, int, str]]) -> list[tuple[i
     return out
 
 
+# Pieces handed to Spark at once; a batch for each short text would cost more than the search in it.
+PIECES_PER_BATCH = 20_000
+PIECES_SCHEMA = "uid long, SOURCE_LANG string, start int, end int, phrase string"
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def handed_on(rows: list[tuple]) -> pa.RecordBatch:
+        uid, lang, start, end, phrase = zip(*rows)
+        return pa.RecordBatch.from_arrays([pa.array(uid), pa.array(lang), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(phrase)], ["uid", "SOURCE_LANG", "start", "end", "phrase"])
+
+    rows: list[tuple] = []
     for batch in batches:
-        for lang, text, longest in zip(*(c.to_pylist() for c in batch.columns)):
-            if rows := phrase_places(text, lang in UNSPACED, longest):
-                start, end, phrase = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), pa.array([text] * len(rows)), pa.array(start, pa.int32()), pa.array(end, pa.int32()), pa.array(phrase)], ["SOURCE_LANG", "TEXT", "start", "end", "phrase"])
+        for uid, lang, text, longest in zip(*(c.to_pylist() for c in batch.columns)):
+            for place in phrase_places(text, lang in UNSPACED, longest):
+                rows.append((uid, lang, *place))
+                if len(rows) == PIECES_PER_BATCH:
+                    yield handed_on(rows)
+                    rows = []
+    if rows:
+        yield handed_on(rows)
 
 
 def _translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +98,11 @@ def _translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         translated, counts = [], []
         for text, found in zip(batch.column("TEXT").to_pylist(), batch.column("found").to_pylist()):
             cover = best_cover(len(text), [(p["start"], p["end"], p["translated"]) for p in found or ()])
-            for start, end, to in reversed(cover):
-                text = text[:start] + to + text[end:]
-            translated.append(text)
+            done, parts = 0, []
+            for start, end, to in cover:
+                parts += text[done:start], to
+                done = end
+            translated.append("".join(parts) + text[done:])
             counts.append(len(cover))
         yield pa.RecordBatch.from_arrays([batch.column("SOURCE_LANG"), batch.column("TEXT"), pa.array(translated, pa.string()), pa.array(counts, pa.int32())], ["SOURCE_LANG", "TEXT", "TRANSLATED", "PHRASES"])
 
@@ -97,10 +116,11 @@ def translate_by_phrases(pairs: DataFrame, phrase_book: DataFrame) -> DataFrame:
     spark = pairs.sparkSession
     ship_package(spark)
     path = run_folder(spark, "phrases")
-    pairs.select("SOURCE_LANG", "TEXT").write.parquet(f"{path}/pairs")
+    # Pieces carry their text's number: with the text itself they would grow with the square of its length.
+    pairs.select(F.monotonically_increasing_id().alias("uid"), "SOURCE_LANG", "TEXT").write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     known = phrase_book.where("text <> '' and translated is not null").groupBy(F.col("source_lang").alias("SOURCE_LANG"), F.lower("text").alias("phrase")).agg(F.max("translated").alias("translated"))
     longest = known.agg(F.max(F.length("phrase"))).first()[0] or 0
-    pieces = pairs.withColumn("longest", F.lit(longest)).mapInArrow(_pieces, "SOURCE_LANG string, TEXT string, start int, end int, phrase string")
-    found = join_lookup(pieces, known, ["SOURCE_LANG", "phrase"]).groupBy("SOURCE_LANG", "TEXT").agg(F.collect_list(F.struct("start", "end", "translated")).alias("found"))
-    return pairs.join(found, ["SOURCE_LANG", "TEXT"], "left").mapInArrow(_translate, "SOURCE_LANG string, TEXT string, TRANSLATED string, PHRASES int")
+    pieces = deal(pairs).withColumn("longest", F.lit(longest)).mapInArrow(_pieces, PIECES_SCHEMA)
+    found = join_lookup(pieces, known, ["SOURCE_LANG", "phrase"]).groupBy("uid").agg(F.collect_list(F.struct("start", "end", "translated")).alias("found"))
+    return deal(pairs.join(found, "uid", "left")).mapInArrow(_translate, "SOURCE_LANG string, TEXT string, TRANSLATED string, PHRASES int")

@@ -115,6 +115,16 @@ def test_ties_between_covers(spark):
     assert {(r.TEXT, r.TRANSLATED, r.PHRASES) for r in found.collect()} == {("that Red hat", "that rojo sombrero", 2), ("İ red", "İ rojo", 1), ("大红包", "大rojo包", 1), ("red", "red", 0), ("", "", 0)}
 
 
+def test_phrases_of_a_long_text_take_time_in_proportion_to_its_length(spark):
+    # Made-up text. Copying the text for each of its pieces would move tens of gigabytes.
+    began = time.monotonic()
+    text = spark.range(1).select(F.lit("en").alias("SOURCE_LANG"), F.repeat(F.lit("red hat "), 25_000).alias("TEXT"))
+    book = spark.createDataFrame([("en", "red", "rojo"), ("en", "a longer phrase", "x")], "source_lang string, text string, translated string")
+    row = translate_by_phrases(text, book).first()
+    assert (row.TRANSLATED, row.PHRASES) == ("rojo hat " * 25_000, 25_000)
+    assert time.monotonic() - began < 30
+
+
 def test_features_of_a_long_text_take_time_in_proportion_to_its_length(spark):
     # Made-up text. Steps that grow with the square of its length would take minutes.
     began = time.monotonic()
