@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from logsift.plans import ingest
-from logsift.sinks.files import _to_stage, _unzip_files, read_stage, stage_compressed
+from logsift.sinks.files import STAGED_TOGETHER, _to_stage, _unzip_files, read_stage, stage_compressed
 from logsift.sources.landing import month_files
 from logsift.session import read_table, run_folder
 from tests import csv_model
@@ -158,6 +158,11 @@ def test_schema_drift_parses_each_file_once(spark, odd_dir):
 
 def test_contents_to_stage_are_never_broadcast(spark):
     files = spark.range(3).selectExpr("concat('a/', id, '.csv') file_path", "cast('x' as binary) content")
-    plan = _to_stage(files, files.select("file_path"))._jdf.queryExecution().executedPlan().toString()
+    plan = _to_stage(files, files.select("file_path"), 3)._jdf.queryExecution().executedPlan().toString()
     assert "FILE_PATH" in plan and "BuildRight" in plan
     assert all("content" not in line for line in plan.split("BroadcastExchange")[1:])
+
+
+def test_more_files_to_stage_make_more_tasks(spark):
+    files = spark.range(3).selectExpr("concat('a/', id, '.csv') file_path", "cast('x' as binary) content")
+    assert _to_stage(files, files.select("file_path"), 50 * STAGED_TOGETHER).rdd.getNumPartitions() == 51
