@@ -59,7 +59,7 @@ def ingest_new_files(batch: DataFrame, state_dir: str, root: str = RECORDS_ROOT)
     n = todo.count()
     if n == 0:
         return 0
-    load_landed_batch(todo, f"{state_dir}/records", f"{state_dir}/rejects")
+    load_landed_batch(todo, f"{state_dir}/records", f"{state_dir}/rejects", count=n)
     run_id = uuid.uuid4().hex
     todo.select("file_path", "modified_at", F.lit(run_id).alias("run_id"), F.current_timestamp().alias("loaded_at")).write.mode(
         "append"
@@ -67,12 +67,18 @@ def ingest_new_files(batch: DataFrame, state_dir: str, root: str = RECORDS_ROOT)
     return n
 
 
+def stored_by_day(landing: DataFrame, path: str) -> DataFrame:
+    """``landing`` with LANDED_ON, the day of modified_at, stored so that a day is read without the files of others."""
+    dated = landing.withColumn("LANDED_ON", F.to_date("modified_at"))
+    dated.write.partitionBy("LANDED_ON").parquet(path)
+    return landing.sparkSession.read.schema(dated.schema).parquet(path)
+
+
 def run_ingest_csv_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed files day by day of modified_at, then repeat the last day."""
-    landing = month_files(read_input(spark, tables_dir, "landing_files"), RECORDS_ROOT)
     state = run_folder(spark, "incremental-ingest")
-    day = F.to_date("modified_at")
-    days = [r[0] for r in landing.select(day.alias("d")).distinct().orderBy("d").collect()]
+    landing = stored_by_day(month_files(read_input(spark, tables_dir, "landing_files"), RECORDS_ROOT), f"{state}/landed")
+    days = [r[0] for r in landing.select("LANDED_ON").distinct().orderBy("LANDED_ON").collect()]
     for d in days + days[-1:]:
-        ingest_new_files(landing.where(day == F.lit(d)), state)
+        ingest_new_files(landing.where(F.col("LANDED_ON") == F.lit(d)).drop("LANDED_ON"), state)
     return read_loaded(spark, f"{state}/records")

@@ -37,19 +37,19 @@ def _write_by_file(df: DataFrame, files: DataFrame, path: str) -> None:
     )
 
 
-def latest_versions(files: DataFrame) -> DataFrame:
-    """One row per file_path of ``files``, the one modified last."""
+def latest_versions(files: DataFrame, count: int | None = None) -> DataFrame:
+    """One row per file_path of ``files``, the one modified last; where their ``count`` is known, few files make few tasks."""
     newest = files.groupBy("file_path").agg(F.max(F.struct("modified_at", "content")).alias("f"))
-    return deal(newest.select("file_path", "f.modified_at", "f.content"))
+    return deal(newest.select("file_path", "f.modified_at", "f.content"), count and 3 * count)
 
 
-def load_landed_batch(files: DataFrame, table: str, quarantine: str, root: str = RECORDS_ROOT) -> None:
+def load_landed_batch(files: DataFrame, table: str, quarantine: str, root: str = RECORDS_ROOT, count: int | None = None) -> None:
     """Load one batch of landed files: typed rows to ``table``, rejects to ``quarantine``.
 
     Of several versions of a file in the batch, the one modified last counts.
     """
     spark = files.sparkSession
-    inputs = latest_versions(month_files(files, root))
+    inputs = latest_versions(month_files(files, root), count)
     staged = f"{run_folder(spark, 'landed-batch')}/classified"
     classified_records(inputs, RECORD_SCHEMA).write.mode("overwrite").parquet(staged)
     rows, rejects = split_loaded(spark.read.parquet(staged), RECORD_SCHEMA)

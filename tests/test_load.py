@@ -10,6 +10,7 @@ import pytest
 
 from logsift.plans import ingest
 from logsift.sinks.files import STAGED_TOGETHER, _to_stage, _unzip_files, read_stage, stage_compressed
+from logsift.plans.ingest_incremental import stored_by_day
 from logsift.sources.landing import month_files
 from logsift.session import read_table, run_folder
 from tests import csv_model
@@ -166,3 +167,12 @@ def test_contents_to_stage_are_never_broadcast(spark):
 def test_more_files_to_stage_make_more_tasks(spark):
     files = spark.range(3).selectExpr("concat('a/', id, '.csv') file_path", "cast('x' as binary) content")
     assert _to_stage(files, files.select("file_path"), 50 * STAGED_TOGETHER).rdd.getNumPartitions() == 51
+
+
+def test_a_day_of_landed_files_is_read_by_itself(spark, odd_dir):
+    landing = read_table(spark, odd_dir, "landing_files")
+    stored = stored_by_day(landing, run_folder(spark, "by-day"))
+    day = stored.where("LANDED_ON is not null").first()["LANDED_ON"]
+    assert stored.count() == landing.count()
+    plan = stored.where(stored.LANDED_ON == day)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(LANDED_ON" in plan
