@@ -12,7 +12,7 @@ from logsift.plans import ingest
 from logsift.sinks.files import STAGED_TOGETHER, _to_stage, _unzip_files, read_stage, stage_compressed
 from logsift.plans.ingest_incremental import stored_by_day
 from logsift.sources.landing import month_files
-from logsift.session import read_table, run_folder
+from logsift.session import read_input, read_table, run_folder
 from tests import csv_model
 from tests.test_csv_parsing import landed
 
@@ -176,3 +176,14 @@ def test_a_day_of_landed_files_is_read_by_itself(spark, odd_dir):
     assert stored.count() == landing.count()
     plan = stored.where(stored.LANDED_ON == day)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(LANDED_ON" in plan
+
+
+def test_landed_files_in_one_row_group_are_spread(spark, tmp_path):
+    spark.range(8).selectExpr("id file_id", "repeat(uuid(), 20000) content").coalesce(1).write.parquet(f"{tmp_path}/landing_files.parquet")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        parts = read_input(spark, str(tmp_path), "landing_files").rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert max(parts) < 8
