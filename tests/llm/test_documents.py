@@ -259,6 +259,16 @@ def test_urls_are_judged_by_labels_of_their_own_branches(spark):
     assert [found[u][0] for u in ("http://x.bad.info/q/1", "http://new.bad.info/", "http://good.info/q/1")] == ["block", "block", "allow"]
 
 
+def test_unwanted_words_reject_a_host_without_labelled_pages(spark):
+    # Made-up hosts. One rule and many words decide nothing about the other hosts of the domain.
+    pages = [f"http://{h}.example.com/{p}/{k}" for h, p in (("play", "Casino"), ("play", "fr/casino-tips"), ("news", "essex"), ("news", "en")) for k in range(20)]
+    found = judged_urls(spark, [*pages, "http://play.example.com/about", "http://news.example.com/en/casino", "http://new.example.com/", "http://news.example.com/de/1"])
+    assert {found[u] for u in pages[:40]} == {("block", "play.example.com")} and {found[u][0] for u in pages[40:]} == {"allow"}
+    assert [found[u][0] for u in ("http://play.example.com/about", "http://news.example.com/en/casino", "http://new.example.com/", "http://news.example.com/de/1")] == ["block", "allow", "allow", "block"]
+    # Labelled pages count more than the words of their urls.
+    assert {v for v, _ in judged_urls(spark, pages[:40], [0] * 40).values()} == {"allow"}
+
+
 def test_deep_path_segments_tell_urls_apart(spark):
     pages = [f"http://a.info/en/news/{kind}/x/{k}" for kind in ("ads", "story") for k in range(40)]
     found = judged_urls(spark, [*pages, "http://a.info/en/news/ads/y/1", "http://a.info/en/news/story/y/1"], [int("ads" in p) for p in pages])
