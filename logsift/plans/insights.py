@@ -69,7 +69,7 @@ def run_translation_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_collapse_max(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return collapse_max(_records(spark, tables_dir), RECORD_KEYS, ("SEARCHS", "SESSIONS", "EXPORTED_AT"))
+    return collapse_max(read_input(spark, tables_dir, "search_records", heavy=True), RECORD_KEYS, ("SEARCHS", "SESSIONS", "EXPORTED_AT"))
 
 
 def run_collapse_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from logsift.plans import ingest
 from logsift.sinks.files import STAGED_TOGETHER, _to_stage, _unzip_files, read_stage, stage_compressed
 from logsift.plans.ingest_incremental import stored_by_day
 from logsift.sources.landing import month_files
-from logsift.session import read_input, read_table, run_folder
+from logsift.session import read_input, read_table, run_folder, spread
 from tests import csv_model
 from tests.test_csv_parsing import landed
 
@@ -187,3 +187,10 @@ def test_landed_files_in_one_row_group_are_spread(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert max(parts) < 8
+
+
+def test_many_rows_in_few_splits_are_dealt_to_tasks_of_bounded_size(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(cores * 1000).coalesce(1).write.parquet(f"{tmp_path}/rows")
+    parts = spread(spark.read.parquet(f"{tmp_path}/rows"), rows_per_task=250).rdd.glom().map(len).collect()
+    assert len(parts) == cores * 4 and sum(parts) == cores * 1000 and max(parts) < 300
