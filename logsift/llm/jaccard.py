@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.llm.saved import saved
@@ -153,10 +153,12 @@ def _link(rows: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(mix(sums[1:] - sums[:-1]).view(np.int64)[owners]), pa.array(before)], ["entry", "set_id", "before"])
 
     # Index entries of more than one set, with one document and the size of each set.
-    entries = rows.mapInArrow(index, "entry long, set_id long, before long")
-    shared = entries.groupBy("entry").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("entry")
+    # Dealt out by entry, they are shuffled once; equal sets are merged before they are compared.
+    entries = rows.mapInArrow(index, "entry long, set_id long, before long").repartition("entry").distinct()
+    same = Window.partitionBy("entry")
+    shared = entries.select("*", F.min("set_id").over(same).alias("low"), F.max("set_id").over(same).alias("high")).where("low != high")
     groups = sets.where("n > 0").groupBy("set_id").agg(F.min("uid").alias("doc"), F.min("doc_id").alias("smallest"), F.first("n").alias("n"))
-    members = saved(entries.join(shared, "entry").distinct().join(groups, "set_id").select("entry", "doc", "n", "before"), "members")
+    members = saved(shared.join(groups, "set_id").select("entry", "doc", "n", "before"), "members")
     wanted = members.select(F.col("doc").alias("uid")).distinct()
     texts = saved(rows.join(wanted, "uid").select("uid", "text"), "texts")
 

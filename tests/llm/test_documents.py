@@ -283,3 +283,15 @@ def test_toxicity_on_held_out_documents(spark, sf_small):
     assert np.mean([r.predicted == r.toxic for r in held]) > 0.9
     root = toxicity.trie({"scoundrel": 1.0})
     assert [toxicity.one_edit(root, w) for w in ("scoundrel", "scondrel", "scuondrel", "scoundrels", "scndrl")] == [1, 1, 1, 1, 0]
+
+
+def test_index_entries_of_similar_texts_are_made_once(docs, monkeypatch):
+    plans, saved = {}, jaccard.saved
+
+    def kept(df, job):
+        plans[job] = df._jdf.queryExecution().executedPlan().toString()
+        return saved(df, job)
+
+    monkeypatch.setattr(jaccard, "saved", kept)
+    jaccard.link_documents(docs, 3, 90)
+    assert len(re.findall("MapInArrow", plans["members"])) == 1
