@@ -17,22 +17,28 @@ from logsift.functions.search import REPORT_COLUMNS, REPORT_KEYS
 from logsift.operators.countries import join_countries
 from logsift.operators.translate import PhraseBookBackend
 from logsift.plans.report import derive_base, finish_report
-from logsift.session import DEFAULT_DATABASE, read_input, read_table
+from logsift.session import DEFAULT_DATABASE, read_table, tasks_for
 from logsift.sinks.tables import replace_table
 
 HISTORY_TABLE = "report_history"
 MAXIMA = ("COUNTRY_NAME", "SEARCHS", "SESSIONS")
 
 
-def daily_maxima(records: DataFrame, countries: DataFrame) -> DataFrame:
-    """Report groups with their maxima per calendar day of EXPORTED_AT (EXPORT_DAY)."""
+def daily_maxima(records: DataFrame, countries: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Report groups with their maxima per calendar day of EXPORTED_AT (EXPORT_DAY).
+
+    ``tasks`` deals the groups into so many tasks, where all windows over a group run too.
+    Their number can follow the size of the log, so that no task sorts more rows as it grows.
+    """
     base = derive_base(join_countries(records, countries), extra=("EXPORTED_AT",))
+    if tasks:
+        base = base.repartition(tasks, *REPORT_KEYS)
     return base.groupBy(*REPORT_KEYS, F.to_date("EXPORTED_AT").alias("EXPORT_DAY")).agg(
         F.max("COUNTRY").alias("COUNTRY_NAME"), F.max("SEARCHS").alias("SEARCHS"), F.max("SESSIONS").alias("SESSIONS")
     )
 
 
-def report_completeness(records: DataFrame, countries: DataFrame) -> DataFrame:
+def report_completeness(records: DataFrame, countries: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per report date and day of exports: what the report held by then, and its share of what it holds in the end.
 
     A group counts from its first day on, and its searches by as much as each day
@@ -40,7 +46,7 @@ def report_completeness(records: DataFrame, countries: DataFrame) -> DataFrame:
     """
     group = Window.partitionBy(*REPORT_KEYS).orderBy("EXPORT_DAY")
     so_far = lambda frame: F.coalesce(F.max("SEARCHS").over(frame), F.lit(0))
-    rises = daily_maxima(records, countries).select(
+    rises = daily_maxima(records, countries, tasks).select(
         "LOCAL_DATE", "EXPORT_DAY",
         (F.row_number().over(group) == 1).cast("long").alias("new"),
         (so_far(group.rowsBetween(Window.unboundedPreceding, 0)) - so_far(group.rowsBetween(Window.unboundedPreceding, -1))).alias("more"),
@@ -57,7 +63,7 @@ def report_completeness(records: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def report_history(records: DataFrame, countries: DataFrame, backend) -> DataFrame:
+def report_history(records: DataFrame, countries: DataFrame, backend, tasks: int | None = None) -> DataFrame:
     """Every version of every report group, with the days from VALID_FROM to before VALID_TO on which it stood.
 
     A version ends when a later export raises one of the group's values; VALID_TO is
@@ -65,7 +71,7 @@ def report_history(records: DataFrame, countries: DataFrame, backend) -> DataFra
     """
     group = Window.partitionBy(*REPORT_KEYS).orderBy("EXPORT_DAY")
     until = group.rowsBetween(Window.unboundedPreceding, 0)
-    stood = daily_maxima(records, countries).select(*REPORT_KEYS, "EXPORT_DAY", *(F.max(m).over(until).alias(m) for m in MAXIMA))
+    stood = daily_maxima(records, countries, tasks).select(*REPORT_KEYS, "EXPORT_DAY", *(F.max(m).over(until).alias(m) for m in MAXIMA))
     values = F.struct(*MAXIMA)
     changed = stood.withColumn("changed", (F.row_number().over(group) == 1) | ~values.eqNullSafe(F.lag(values).over(group))).where("changed")
     versions = changed.select(*REPORT_KEYS, *MAXIMA, F.struct(F.col("EXPORT_DAY").alias("VALID_FROM"), F.lead("EXPORT_DAY").over(group).alias("VALID_TO")).alias("valid"))
@@ -88,10 +94,13 @@ def report_as_of(history: DataFrame, day: datetime.date | str) -> DataFrame:
 
 
 def run_report_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report_completeness(read_input(spark, tables_dir, "search_records", heavy=True), read_table(spark, tables_dir, "countries"))
+    records, countries = read_table(spark, tables_dir, "search_records"), read_table(spark, tables_dir, "countries")
+    tasks = tasks_for(records)
+    return report_completeness(records.repartition(tasks), countries, tasks)
 
 
 def run_report_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the report's history, store it as table ``report_history`` and return it."""
-    records, countries = read_input(spark, tables_dir, "search_records", heavy=True), read_table(spark, tables_dir, "countries")
-    return store_history(report_history(records, countries, PhraseBookBackend(read_table(spark, tables_dir, "phrase_book"))))
+    records, countries = read_table(spark, tables_dir, "search_records"), read_table(spark, tables_dir, "countries")
+    backend, tasks = PhraseBookBackend(read_table(spark, tables_dir, "phrase_book")), tasks_for(records)
+    return store_history(report_history(records.repartition(tasks), countries, backend, tasks))

@@ -1,10 +1,14 @@
 """Completeness, history, trends and typical searches against reference SQL and their laws."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from logsift.plans import demand, demand_sql, history, history_sql
 from logsift.plans.report_sql import SEARCH_REPORT_SQL
+from logsift.session import read_table
 from tests.compare import assert_same
 
 
@@ -28,3 +32,11 @@ def test_days_are_read_in_three_forms_only(spark):
     texts = {"2026-01-02": True, "2026/01/02": True, "20260102": True, "2026-01/02": False, "2026-1-2": False, "2026-02-30": False, " 2026-01-02": False, "": False}
     found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.date_format(demand.calendar_day("t"), "yyyyMMdd")).collect()
     assert {t: d for t, d in found} == {t: "20260102" if valid else None for t, valid in texts.items()}
+
+
+def test_history_is_dealt_out_once_whatever_the_session_shuffles_to(spark, sf_small):
+    records, countries = read_table(spark, sf_small, "search_records"), read_table(spark, sf_small, "countries")
+    found = history.report_history(records, countries, None, 13)
+    assert "13), REPARTITION_BY_NUM" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(r"hashpartitioning\(.*ENSURE_REQUIREMENTS", plan)
+    assert Counter(found.collect()) == Counter(history.report_history(records, countries, None).collect())
